@@ -100,6 +100,10 @@ EVENT_TIME_FIELDS = {
     "deliveries": ("event_timestamp",),
 }
 
+# Fields the live ordering app adds to some order events (from mid-2024 on).
+# Bronze orders always carry them, NULL on events that lack them.
+APP_ORDER_FIELDS = ("coupon_code", "channel", "notes")
+
 # Fields an event may carry that bronze replaces with its own lineage.
 REPLACED_EVENT_FIELDS = ("ingest_date",)
 
@@ -109,4 +113,5 @@ LINEAGE_COLUMNS = ("_source", "_ingest_ts", "_file_name", "_run_id")
 
 def declared_feed_fields(feed: str) -> list[str]:
     """The fields a feed is known to carry, in the order bronze lays them out."""
-    return list(BY_NAME[feed].columns) + list(EVENT_TIME_FIELDS[feed])
+    extra = APP_ORDER_FIELDS if feed == "orders" else ()
+    return list(BY_NAME[feed].columns) + list(EVENT_TIME_FIELDS[feed]) + list(extra)

@@ -15,11 +15,12 @@ from larder.functions.columns import as_column
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a bare fraction. No exponent, no thousands separator, no suffix.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# Calendar date text, exactly yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+# Calendar date text, exactly yyyy-MM-dd. Patterns end in \z, the true end of
+# the text, so a trailing line break never matches.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Date and time of day, with a space or a T between them.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Spellings of a true and a false stock flag.
 TRUE_SPELLINGS = ["True", "true", "1"]
 FALSE_SPELLINGS = ["False", "false", "0"]

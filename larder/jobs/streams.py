@@ -22,7 +22,7 @@ from larder.plans.cleaning import purge_invalid_orders
 from larder.streaming import refresh
 from larder.streaming.bronze import bronze_columns, read_bronze
 from larder.streaming.gold import build_gold, GOLD_TABLES, latest_snapshot, stream_city_revenue
-from larder.streaming.schema import SchemaStore, evolve_feed_schema, observed_fields
+from larder.streaming.schema import STORE_SCHEMA, SchemaStore, evolve_feed_schema
 from larder.streaming.silver import read_silver
 from larder.workspace import Layout, new_layout
 
@@ -98,7 +98,7 @@ def evolve_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SchemaStore(spark, layout.schema_store("orders"))
     lines = landed_lines(spark, data_dir).filter(F.col("feed") == "orders")
     evolve_feed_schema(store, lines)
-    stored = spark.read.json(store.path, schema="field_name string, first_landed_at timestamp, position int, seq bigint")
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store.path)
     return (
         stored.filter(F.col("field_name").isNotNull())
         .groupBy("field_name")

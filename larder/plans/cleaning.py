@@ -87,12 +87,24 @@ def type_deliveries(df: DataFrame) -> DataFrame:
 
 
 def keep_one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for a batch whose repeated keys are exact copies.
+    """One row per key; of differing versions of a key the smallest row is kept.
 
-    Planned as a hash aggregate with a map-side partial step, so a key
-    repeated many times is reduced before it is shuffled.
+    Exports repeat a key as exact copies, where any copy will do. Taking the
+    minimum of the row (columns compared in order, NULL first) also makes
+    the choice repeatable when versions do differ. It is an aggregate with a
+    map-side partial step, so a key repeated many times is reduced before
+    it is shuffled.
     """
-    return df.dropDuplicates([key])
+    rest = [c for c in df.columns if c != key]
+    if not rest:
+        return df.select(key).distinct()
+    smallest = F.min(F.struct(*[F.col(c) for c in rest])).alias("_row")
+    return (
+        df.groupBy(key)
+        .agg(smallest)
+        .select(key, *[F.col("_row").getField(c).alias(c) for c in rest])
+        .select(*df.columns)
+    )
 
 
 def clean_orders(raw: DataFrame, dedup: bool = True) -> DataFrame:

@@ -23,20 +23,11 @@ from pyspark.sql.types import StructType
 from larder.functions.money import money
 from larder.operators.maintenance import compact_and_cluster, upsert
 from larder.plans.reports import city_revenue, delivery_sla, product_performance
-from larder.workspace import Layout
+from larder.workspace import Layout, ensure_table
 
 GOLD_FILES = 3
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def build_gold(
     spark: SparkSession,
     layout: Layout,
@@ -48,8 +39,9 @@ def build_gold(
     """Replace gold table ``name`` with ``aggregate``, merged on ``key`` and clustered by it."""
     target = layout.gold(name)
     staged = layout.scratch(f"gold_{name}_merged")
-    current = _read_if_exists(spark, target)
-    merged = aggregate if current is None else upsert(current.select(*aggregate.columns), aggregate, [key])
+    ensure_table(spark, target, aggregate.schema)
+    current = spark.read.schema(aggregate.schema).parquet(target)
+    merged = upsert(current, aggregate, [key])
     merged.write.mode("overwrite").parquet(staged)
     compact_and_cluster(spark.read.parquet(staged), target, key, n_files)
     return spark.read.parquet(target)

@@ -1,7 +1,7 @@
 """The evolving schema of a JSON feed, carried between runs.
 
 Every top-level field a feed has ever carried becomes a text column of its
-bronze table. The set of fields is kept in a small append-only store (JSON
+bronze table. The set of fields is kept in a small append-only store (Parquet
 files under the feed's schema folder): a run adds the fields it sees for the
 first time, and loading takes the union of everything stored, so the schema
 only ever widens. Finding new fields is an aggregate over the lines landed
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.entities import REPLACED_EVENT_FIELDS
+from larder.workspace import ensure_table
 
 # Upper bound on the fields of one feed; a feed past it is malformed, and the
 # bound keeps the field list small enough to hold on the driver.
@@ -68,19 +69,13 @@ class SchemaStore:
         self.spark = spark
         self.path = path
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(STORE_SCHEMA).json(self.path)
-        except Exception as exc:  # the store folder does not exist before the first run
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
-            raise
+    def _stored(self) -> DataFrame:
+        ensure_table(self.spark, self.path, STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def load(self) -> tuple[list[FeedField], datetime | None]:
         """The carried fields in first-landed order, and the scan high-water mark."""
         stored = self._stored()
-        if stored is None:
-            return [], None
         fields = (
             stored.filter(F.col("field_name").isNotNull())
             .groupBy("field_name")
@@ -105,7 +100,7 @@ class SchemaStore:
         if scanned_through is not None:
             rows.append((None, scanned_through, None, None))
         if rows:
-            self.spark.createDataFrame(rows, STORE_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+            self.spark.createDataFrame(rows, STORE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def evolve_feed_schema(store: SchemaStore, lines: DataFrame) -> list[FeedField]:

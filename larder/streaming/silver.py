@@ -40,7 +40,7 @@ from larder.plans.cleaning import (
 )
 from larder.operators.filters import drop_null_keys
 from larder.streaming.bronze import LANDED_AT
-from larder.workspace import Layout
+from larder.workspace import Layout, ensure_table
 
 # Batches with at most this many distinct keys look up silver through a broadcast.
 BROADCAST_KEY_LIMIT = 5_000_000
@@ -66,20 +66,10 @@ def earliest_per_key(df: DataFrame, key: str, order_col: str = LANDED_AT) -> Dat
     return df.groupBy(key).agg(first.alias("_row")).select(key, *[F.col("_row").getField(c).alias(c) for c in cols]).select(*df.columns)
 
 
-def _existing_keys(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(key)
-    except Exception as exc:  # no silver files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def new_keys_only(spark: SparkSession, batch: DataFrame, silver_path: str, key: str) -> DataFrame:
     """Rows of ``batch`` whose key silver does not hold yet."""
-    existing = _existing_keys(spark, silver_path, key)
-    if existing is None:
-        return batch
+    ensure_table(spark, silver_path, f"`{key}` string, processing_date date", ("processing_date",))
+    existing = spark.read.schema(f"`{key}` string").parquet(silver_path)
     batch_keys = batch.select(key)
     if has_at_most(batch_keys, BROADCAST_KEY_LIMIT):
         present = existing.join(F.broadcast(batch_keys), key, "left_semi").distinct()
@@ -92,13 +82,12 @@ def dedup_batch_writer(spark: SparkSession, entity: str, silver_path: str) -> Ca
     key = BY_NAME[entity].key
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_bronze(batch, entity).persist()
+        first = earliest_per_key(clean_bronze(batch, entity), key).persist()
         try:
-            first = earliest_per_key(cleaned, key)
             fresh = new_keys_only(spark, first, silver_path, key)
             fresh.write.mode("append").partitionBy("processing_date").parquet(silver_path)
         finally:
-            cleaned.unpersist()
+            first.unpersist()
 
     return write
 

@@ -62,6 +62,20 @@ def new_layout(spark: SparkSession, prefix: str = "larder") -> Layout:
     return Layout(f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex}")
 
 
+def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()) -> None:
+    """Create an empty Parquet table at ``path`` unless one is there; existing files stay.
+
+    Appending no rows creates the folder, so readers with a declared schema
+    find the table from the first run on. For a partitioned table the empty
+    append writes no data file at all, which keeps the folder's partition
+    layout uniform.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` or bare path, else None."""
     if path.startswith("file:"):
