@@ -109,8 +109,9 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_and_store(spark, data_dir, "deliveries")
 
 
-def _clean(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return cleaning.CLEANERS[entity](export(spark, data_dir, entity))
+def _clean(spark: SparkSession, data_dir: str, entity: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Cleaned rows of an entity; ``columns`` limits them to what a report reads."""
+    return cleaning.CLEANERS[entity](export(spark, data_dir, entity), columns=columns)
 
 
 def order_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -121,29 +122,30 @@ def order_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_revenue(_clean(spark, data_dir, "orders"))
+    return reports.city_revenue(_clean(spark, data_dir, "orders", ("city", "total_amount")))
 
 
 def city_revenue_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_revenue_priced(_clean(spark, data_dir, "orders"))
+    return reports.city_revenue_priced(_clean(spark, data_dir, "orders", ("city", "total_amount")))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_performance(
-        _clean(spark, data_dir, "order_items"), _clean(spark, data_dir, "products")
+        _clean(spark, data_dir, "order_items", ("product_id", "quantity", "line_total")),
+        _clean(spark, data_dir, "products", ("category",)),
     )
 
 
 def delivery_sla(spark: SparkSession, data_dir: str, minutes: int = reports.SLA_MINUTES) -> DataFrame:
-    return reports.delivery_sla(_clean(spark, data_dir, "deliveries"), minutes)
+    return reports.delivery_sla(_clean(spark, data_dir, "deliveries", ("city", "delivery_minutes")), minutes)
 
 
 def running_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.running_city_revenue(_clean(spark, data_dir, "orders"))
+    return reports.running_city_revenue(_clean(spark, data_dir, "orders", ("city", "order_date", "total_amount")))
 
 
 def top_customers_by_orders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_customers_by_orders(_clean(spark, data_dir, "orders"), k)
+    return reports.top_customers_by_orders(_clean(spark, data_dir, "orders", ("customer_id", "city")), k)
 
 
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,15 +161,18 @@ def frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cohort_retention(_clean(spark, data_dir, "orders"))
+    return reports.cohort_retention(_clean(spark, data_dir, "orders", ("customer_id", "order_date")))
 
 
 def payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_method_share(_clean(spark, data_dir, "orders"))
+    return reports.payment_method_share(_clean(spark, data_dir, "orders", ("payment_method", "total_amount")))
 
 
 def enrich_items_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_items(_clean(spark, data_dir, "order_items"), _clean(spark, data_dir, "products"))
+    return enrich_items(
+        _clean(spark, data_dir, "order_items", ("order_id", "product_id", "quantity", "line_total")),
+        _clean(spark, data_dir, "products", ("product_name", "category", "unit_price")),
+    )
 
 
 # ---------------------------------------------------------------- quality

@@ -9,6 +9,8 @@ of a key in different ways.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,22 @@ from larder.operators.filters import delete_where, drop_null_keys, invalid_order
 from larder.operators.lineage import stamp_processing_date
 
 
+def _order_types() -> dict:
+    return {
+        "order_date": date_text("order_date"),
+        "status": lowercase("status"),
+        "total_amount": number_text("total_amount"),
+    }
+
+
+def _types_present(df: DataFrame, types: dict) -> DataFrame:
+    """Apply the typing expressions whose column the frame has."""
+    return df.withColumns({c: e for c, e in types.items() if c in df.columns})
+
+
 def type_orders(df: DataFrame) -> DataFrame:
     """Amount to DOUBLE, date to DATE and status lower-cased, in place."""
-    return df.withColumns(
-        {
-            "order_date": date_text("order_date"),
-            "status": lowercase("status"),
-            "total_amount": number_text("total_amount"),
-        }
-    )
+    return _types_present(df, _order_types())
 
 
 def purge_invalid_orders(df: DataFrame) -> DataFrame:
@@ -48,23 +57,11 @@ def type_customers(df: DataFrame) -> DataFrame:
 
 
 def type_products(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "category": lowercase("category"),
-            "unit_price": number_text("unit_price"),
-            "in_stock": flag_bool("in_stock"),
-        }
-    )
+    return _types_present(df, _product_types())
 
 
 def type_order_items(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "quantity": int_text("quantity"),
-            "unit_price": number_text("unit_price"),
-            "line_total": number_text("line_total"),
-        }
-    )
+    return _types_present(df, _item_types())
 
 
 def type_deliveries(df: DataFrame) -> DataFrame:
@@ -107,36 +104,82 @@ def keep_one_per_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    """Silver orders: no NULL ids, no negative amounts, typed, one row per order id."""
-    df = type_orders(purge_invalid_orders(raw.select(*ORDERS.columns)))
+def _keep(all_columns: Sequence[str], key: str, columns: Sequence[str] | None, needs: Sequence[str] = ()) -> list[str]:
+    """Columns a cleaning step reads: the key, what it filters on, and what was asked for.
+
+    Reports ask only for the columns they use, so the export scan reads
+    those and nothing else.
+    """
+    wanted = set(all_columns if columns is None else columns) | {key, *needs}
+    return [c for c in all_columns if c in wanted]
+
+
+def clean_orders(raw: DataFrame, dedup: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver orders: no NULL ids, no negative amounts, typed, one row per order id.
+
+    ``columns`` narrows the output to the order columns a caller needs (the
+    id and the amount are always read, as the purge tests them).
+    """
+    cols = _keep(ORDERS.columns, ORDERS.key, columns, ("total_amount",))
+    df = type_orders(purge_invalid_orders(raw.select(*cols)))
     if dedup:
         df = keep_one_per_key(df, ORDERS.key)
     return stamp_processing_date(df)
 
 
-def clean_customers(raw: DataFrame, dedup: bool = False) -> DataFrame:
+def clean_customers(raw: DataFrame, dedup: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Silver customers: no NULL ids and a title-cased city; repeats stay unless asked."""
-    df = type_customers(drop_null_keys(raw.select(*CUSTOMERS.columns), CUSTOMERS.key))
+    cols = _keep(CUSTOMERS.columns, CUSTOMERS.key, columns)
+    df = drop_null_keys(raw.select(*cols), CUSTOMERS.key)
+    if "city" in cols:
+        df = type_customers(df)
     if dedup:
         df = keep_one_per_key(df, CUSTOMERS.key)
     return stamp_processing_date(df)
 
 
-def clean_products(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    df = type_products(drop_null_keys(raw.select(*PRODUCTS.columns), PRODUCTS.key))
+def clean_products(raw: DataFrame, dedup: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    cols = _keep(PRODUCTS.columns, PRODUCTS.key, columns)
+    df = drop_null_keys(raw.select(*cols), PRODUCTS.key)
+    df = _types_present(df, _product_types())
     if dedup:
         df = keep_one_per_key(df, PRODUCTS.key)
     return stamp_processing_date(df)
 
 
-def clean_order_items(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    df = type_order_items(drop_null_keys(raw.select(*ORDER_ITEMS.columns), ORDER_ITEMS.key))
+def clean_order_items(raw: DataFrame, dedup: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    cols = _keep(ORDER_ITEMS.columns, ORDER_ITEMS.key, columns)
+    df = drop_null_keys(raw.select(*cols), ORDER_ITEMS.key)
+    df = _types_present(df, _item_types())
     if dedup:
         df = keep_one_per_key(df, ORDER_ITEMS.key)
     return stamp_processing_date(df)
 
 
+def _product_types() -> dict:
+    return {
+        "category": lowercase("category"),
+        "unit_price": number_text("unit_price"),
+        "in_stock": flag_bool("in_stock"),
+    }
+
+
+def _item_types() -> dict:
+    return {
+        "quantity": int_text("quantity"),
+        "unit_price": number_text("unit_price"),
+        "line_total": number_text("line_total"),
+    }
+
+
+def _delivery_types() -> dict:
+    return {
+        "delivery_minutes": int_text("delivery_minutes"),
+        "distance_km": number_text("distance_km"),
+        "rating": number_text("rating"),
+    }
+
+
 CLEAN_DELIVERY_COLUMNS = (
     "delivery_id", "order_id", "agent_id", "agent_name", "city",
     "pickup_time", "drop_time", "pickup_ts", "drop_ts",
@@ -144,9 +187,14 @@ CLEAN_DELIVERY_COLUMNS = (
 )
 
 
-def clean_deliveries(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    df = type_deliveries(drop_null_keys(raw.select(*DELIVERIES.columns), DELIVERIES.key))
-    df = df.select(*CLEAN_DELIVERY_COLUMNS)
+def clean_deliveries(raw: DataFrame, dedup: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    if columns is None:
+        df = type_deliveries(drop_null_keys(raw.select(*DELIVERIES.columns), DELIVERIES.key))
+        df = df.select(*CLEAN_DELIVERY_COLUMNS)
+    else:
+        cols = _keep(DELIVERIES.columns, DELIVERIES.key, columns)
+        df = drop_null_keys(raw.select(*cols), DELIVERIES.key)
+        df = _types_present(df, _delivery_types())
     if dedup:
         df = keep_one_per_key(df, DELIVERIES.key)
     return stamp_processing_date(df)

@@ -1,8 +1,9 @@
 -- Customers per month of first order, and how many ordered in the latest month.
 WITH typed_orders AS (
-    SELECT order_id, customer_id, CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS order_date, order_time,
-           lower(status) AS status, CASE WHEN regexp_full_match(trim(total_amount), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(total_amount) AS DOUBLE) END AS total_amount,
-           delivery_minutes, payment_method, city
+    SELECT order_id,
+           customer_id,
+           CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS order_date,
+           CASE WHEN regexp_full_match(trim(total_amount), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(total_amount) AS DOUBLE) END AS total_amount
     FROM raw_orders
     WHERE order_id IS NOT NULL
 ),
@@ -11,9 +12,9 @@ clean_orders AS (
     WHERE total_amount IS NULL OR total_amount >= 0
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY customer_id NULLS FIRST, order_date NULLS FIRST, order_time NULLS FIRST,
-                 status NULLS FIRST, total_amount NULLS FIRST, delivery_minutes NULLS FIRST,
-                 payment_method NULLS FIRST, city NULLS FIRST) = 1
+        ORDER BY customer_id NULLS FIRST,
+                 order_date NULLS FIRST,
+                 total_amount NULLS FIRST) = 1
 ),
 per_customer AS (
     SELECT customer_id, min(order_date) AS first_date, max(order_date) AS last_date

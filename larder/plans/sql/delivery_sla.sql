@@ -1,12 +1,10 @@
 -- Per city: deliveries, those within 15 minutes, and their percentage.
 WITH typed_deliveries AS (
-    SELECT delivery_id, order_id, agent_id, agent_name, city,
-           CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(substr(pickup_time, 1, 10) AS DATE) END AS pickup_day,
-           CASE WHEN regexp_full_match(drop_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(substr(drop_time, 1, 10) AS DATE) END AS drop_day,
-           CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(replace(pickup_time, 'T', ' ') AS TIMESTAMP) END AS pickup_ts,
-           CASE WHEN regexp_full_match(drop_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(replace(drop_time, 'T', ' ') AS TIMESTAMP) END AS drop_ts,
-           CASE WHEN regexp_full_match(trim(delivery_minutes), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AND TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10))) THEN TRY_CAST(TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10)) AS INTEGER) END AS delivery_minutes,
-           CASE WHEN regexp_full_match(trim(distance_km), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(distance_km) AS DOUBLE) END AS distance_km, CASE WHEN regexp_full_match(trim(rating), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(rating) AS DOUBLE) END AS rating
+    SELECT delivery_id,
+           city,
+           CASE WHEN regexp_full_match(trim(delivery_minutes), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+                 AND TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10)))
+                THEN TRY_CAST(TRY_CAST(trim(delivery_minutes) AS DECIMAL(38,10)) AS INTEGER) END AS delivery_minutes
     FROM raw_deliveries
     WHERE delivery_id IS NOT NULL
 ),
@@ -14,10 +12,8 @@ clean_deliveries AS (
     SELECT * FROM typed_deliveries
     QUALIFY row_number() OVER (
         PARTITION BY delivery_id
-        ORDER BY order_id NULLS FIRST, agent_id NULLS FIRST, agent_name NULLS FIRST,
-                 city NULLS FIRST, pickup_day NULLS FIRST, drop_day NULLS FIRST,
-                 pickup_ts NULLS FIRST, drop_ts NULLS FIRST, delivery_minutes NULLS FIRST,
-                 distance_km NULLS FIRST, rating NULLS FIRST) = 1
+        ORDER BY city NULLS FIRST,
+                 delivery_minutes NULLS FIRST) = 1
 ),
 per_city AS (
     SELECT city, COUNT(*) AS total_deliveries,
@@ -25,5 +21,6 @@ per_city AS (
     FROM clean_deliveries
     GROUP BY city
 )
-SELECT city, total_deliveries, within_sla, CAST(round(CAST(within_sla AS DECIMAL(22,4)) * 100 / CAST(total_deliveries AS DECIMAL(22,4)), 2) AS DOUBLE) AS sla_percentage
+SELECT city, total_deliveries, within_sla,
+       CAST(round(CAST(within_sla AS DECIMAL(22,4)) * 100 / CAST(total_deliveries AS DECIMAL(22,4)), 2) AS DOUBLE) AS sla_percentage
 FROM per_city
