@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 def rank_within(keys: Sequence[str], metric: str | Column, nulls_last: bool = True) -> Column:
@@ -50,3 +51,98 @@ def lag_change(df: DataFrame, order: Column, metric: str, prev_col: str, change_
 def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first n rows in a fixed order; planned as a distributed top-n."""
     return df.orderBy(*order).limit(n)
+
+
+RANK_OFFSET_ROW_LIMIT = 1_000_000
+
+
+def _local_ranks(group_col: str, metric: str, rank_col: str):
+    """mapInPandas function: ranks within each group of one range partition.
+
+    Rows arrive sorted by group, then metric descending with NULLs last, in
+    Arrow batches; the running position, last value and last rank are
+    carried from one batch to the next, so a partition of any size is
+    ranked in bounded memory.
+    """
+    import pandas as pd
+    from pyspark import TaskContext
+
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        carry_key, carry_val, carry_rank, carry_pos = None, None, 0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            g = pdf[group_col]
+            key = g.isna().map({True: "1|", False: "0|"}) + g.fillna("").astype(str)
+            val = pdf[metric]
+            key_prev = key.shift(1)
+            key_prev.iloc[0] = carry_key
+            new_group = key.ne(key_prev)
+            block = new_group.cumsum()
+            pos = pdf.groupby(block.values).cumcount().add(1).astype("int64")
+            if not new_group.iloc[0]:
+                pos[block == block.iloc[0]] += carry_pos
+            val_prev = val.shift(1)
+            val_prev.iloc[0] = carry_val if carry_val is not None else float("nan")
+            same_val = (val.eq(val_prev) | (val.isna() & val_prev.isna())) & ~new_group
+            if carry_key is None:
+                same_val.iloc[0] = False
+            rank = pos.where(~same_val).astype("float64")
+            if same_val.iloc[0]:
+                rank.iloc[0] = carry_rank
+            rank = rank.ffill().astype("int64")
+            carry_key, carry_val = key.iloc[-1], val.iloc[-1]
+            carry_rank, carry_pos = int(rank.iloc[-1]), int(pos.iloc[-1])
+            out = pdf.copy()
+            out["_pid"] = pid
+            out[rank_col] = rank.values
+            yield out
+
+    return run
+
+
+def rank_desc_within(
+    df: DataFrame, group_col: str, metric: str, rank_col: str, partitions: int
+) -> DataFrame:
+    """Rank rows within each group by ``metric`` descending, ties sharing a rank, NULLs last.
+
+    Same result as ``rank()`` over a window partitioned by the group, but a
+    group holding a large share of all rows no longer lands in one task:
+
+    1. range partitioning on (group, metric) spreads a big group over many
+       partitions, keeps equal keys together and orders the partitions;
+    2. the partitioned rows are checkpointed, which fixes the partition of
+       every row even if an executor is lost and work is redone;
+    3. each partition ranks its rows locally (Arrow batches, pandas);
+    4. per (partition, group) row counts, a table of at most
+       partitions + groups rows, give each partition the number of rows of
+       the group that precede it; that offset is added to the local rank.
+    """
+    order = F.col(metric).desc_nulls_last()
+    ranged = (
+        df.repartitionByRange(partitions, F.col(group_col).asc_nulls_first(), order)
+        .sortWithinPartitions(F.col(group_col).asc_nulls_first(), order)
+        .checkpoint(eager=True)
+    )
+    schema = StructType(ranged.schema.fields + [
+        StructField("_pid", IntegerType(), False), StructField(rank_col, LongType(), False),
+    ])
+    local = ranged.mapInPandas(_local_ranks(group_col, metric, rank_col), schema)
+    counts = local.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pid").alias("_offset_pid"),
+        F.col(group_col).alias("_offset_group"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    from larder.operators.joins import broadcast_if_small
+
+    joined = local.join(
+        broadcast_if_small(offsets, RANK_OFFSET_ROW_LIMIT),
+        on=[F.col("_pid") == F.col("_offset_pid"), F.col(group_col).eqNullSafe(F.col("_offset_group"))],
+        how="inner",
+    )
+    return joined.select(
+        *df.columns, (F.col(rank_col) + F.col("_offset")).cast("int").alias(rank_col)
+    )

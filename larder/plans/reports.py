@@ -21,7 +21,7 @@ from larder.functions import (
 )
 from larder.operators.aggregates import conditional_count
 from larder.operators.joins import broadcast_if_small, cross_join_one_row, join_orders_customers
-from larder.operators.windows import lag_change, rank_within, running_total, top_k_per_group
+from larder.operators.windows import lag_change, rank_desc_within, running_total, top_k_per_group
 
 SLA_MINUTES = 15
 DELIVERED = "DELIVERED"
@@ -103,14 +103,18 @@ def top_customers_by_orders(orders: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def customer_spend_rank(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def customer_spend_rank(raw_orders: DataFrame, raw_customers: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spend per (customer, name, order city) on the raw exports, ranked within the city.
 
     Orders are summed per (customer, city) before the join, so the join sees
     one row per pair instead of one per order; a repeated customer row then
     multiplies the pair's sum by the number of copies, exactly as joining
-    every order would.
+    every order would. The rank within a city is computed without putting a
+    whole city in one task (see :func:`rank_desc_within`); one city holds a
+    third of all orders.
     """
+    if partitions is None:
+        partitions = int(raw_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_pair = raw_orders.groupBy("customer_id", "city").agg(
         F.sum(money(number_text("total_amount"))).alias("spend"),
         F.count(number_text("total_amount")).alias("priced"),
@@ -122,9 +126,7 @@ def customer_spend_rank(raw_orders: DataFrame, raw_customers: DataFrame) -> Data
     )
     total = F.when(F.col("priced") > 0, F.col("spend")).cast("double")
     ranked = per_group.select("customer_id", "name", "city", total.alias("total_order_amount"))
-    return ranked.withColumn(
-        "city_rank", rank_within(["city"], "total_order_amount", nulls_last=True)
-    )
+    return rank_desc_within(ranked, "city", "total_order_amount", "city_rank", partitions)
 
 
 def monthly_order_change(raw_orders: DataFrame) -> DataFrame:
