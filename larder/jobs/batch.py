@@ -175,6 +175,18 @@ def enrich_items_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(
+        _clean(spark, data_dir, "orders", ("customer_id", "order_date", "total_amount"))
+    )
+
+
+def delivery_agent_performance(spark: SparkSession, data_dir: str, minutes: int = reports.SLA_MINUTES) -> DataFrame:
+    return reports.delivery_agent_performance(
+        _clean(spark, data_dir, "deliveries", ("agent_id", "agent_name", "delivery_minutes", "rating")), minutes
+    )
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -203,3 +203,33 @@ def delivered_orders(bronze_orders: DataFrame, status: str = DELIVERED) -> DataF
 def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
     """The n orders with the smallest ids (code-point order), ascending."""
     return orders.orderBy(F.col("order_id").asc_nulls_last()).limit(n)
+
+
+def customer_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Per customer: orders, total and mean spend, and first and last order dates.
+
+    One aggregate over cleaned orders; the NULL customer is one group.
+    """
+    return orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        money_sum("total_amount").alias("total_spend"),
+        money_avg("total_amount").alias("avg_order_value"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def delivery_agent_performance(deliveries: DataFrame, minutes: int = SLA_MINUTES) -> DataFrame:
+    """Per delivery agent: deliveries, mean minutes and rating, and the share within the SLA."""
+    return (
+        deliveries.groupBy("agent_id", "agent_name")
+        .agg(
+            F.count(F.lit(1)).alias("total_deliveries"),
+            F.avg("delivery_minutes").alias("avg_minutes"),
+            conditional_count(F.col("delivery_minutes") <= minutes).alias("within_sla"),
+            F.avg("rating").alias("avg_rating"),
+        )
+        .withColumn("sla_percentage", percentage("within_sla", "total_deliveries"))
+        .select("agent_id", "agent_name", "total_deliveries", "within_sla", "sla_percentage",
+                "avg_minutes", "avg_rating")
+    )
