@@ -12,7 +12,7 @@ every field of that schema. If a line with a still unknown field arrives
 while the query runs, the batch fails before it commits, and the run widens
 the schema and restarts from the same offsets, so no value is dropped.
 Files written under an older schema simply lack the new columns, which read
-as NULL when the table is read with ``mergeSchema``.
+as NULL: readers take the table's schema from the carried fields.
 
 Bronze tables are written by the streaming file sink: its commit log makes
 every micro-batch land exactly once, and readers of the folder only ever see
@@ -22,14 +22,18 @@ committed files.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+
 from larder.entities import declared_feed_fields
 from larder.operators.lineage import add_lineage
+from larder.operators.maintenance import SchemaMismatch
 from larder.streaming.schema import (
     SchemaStore,
     bronze_fields,
@@ -37,7 +41,7 @@ from larder.streaming.schema import (
     object_keys,
     text_struct,
 )
-from larder.workspace import Layout
+from larder.workspace import Layout, ensure_table
 
 UNKNOWN_FIELD_ERROR = "LANDED_LINE_HAS_UNKNOWN_FIELD"
 LANDED_AT = "_landed_at"
@@ -87,6 +91,28 @@ def parse_feed_lines(
     return with_lineage.withColumn(LANDED_AT, F.col("landed_at")).drop("event_file", "landed_at")
 
 
+def bronze_schema(fields: Sequence[str]) -> StructType:
+    """Schema of a bronze table: text data fields, lineage, landing time, ingest date."""
+    return StructType(
+        [StructField(n, StringType(), True) for n in fields]
+        + [
+            StructField("_source", StringType(), True),
+            StructField("_ingest_ts", TimestampType(), True),
+            StructField("_file_name", StringType(), True),
+            StructField("_file_path", StringType(), True),
+            StructField("_run_id", StringType(), True),
+            StructField(LANDED_AT, TimestampType(), True),
+            StructField("ingest_date", DateType(), True),
+        ]
+    )
+
+
+def carried_fields(spark: SparkSession, layout: Layout, feed: str) -> list[str]:
+    """The bronze data columns of a feed: declared fields plus every field carried so far."""
+    known, _ = SchemaStore(spark, layout.schema_store(feed)).load()
+    return bronze_fields(declared_feed_fields(feed), known)
+
+
 def bronze_columns(df: DataFrame) -> list[str]:
     """Columns a bronze reader sees: data and lineage, without the landing time."""
     return [c for c in df.columns if c != LANDED_AT]
@@ -109,17 +135,28 @@ def ingest_feed(
     source: str,
     run_id: str,
     start_only: bool = False,
+    evolve: bool = True,
 ):
     """Drain one feed's landed lines into its bronze table, then stop.
 
     ``batch_lines`` and ``stream_lines`` give the same landed lines as a
     batch and as a stream. The batch is used only to find fields new since
-    the last run. With ``start_only`` the started query is returned for the
-    caller to await together with other feeds' queries.
+    the last run. With ``evolve`` off, a field outside the declared ones
+    stops the run instead of becoming a column. With ``start_only`` the
+    started query is returned for the caller to await together with other
+    feeds' queries.
     """
     store = SchemaStore(spark, layout.schema_store(feed))
     declared = declared_feed_fields(feed)
-    fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines()))
+
+    def widened() -> list[str]:
+        fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines()))
+        if not evolve:
+            enforce_schema_names(fields, declared)
+        ensure_table(spark, layout.bronze(feed), bronze_schema(fields), ("ingest_date",))
+        return fields
+
+    fields = widened()
 
     def start():
         rows = parse_feed_lines(
@@ -148,7 +185,7 @@ def ingest_feed(
             if UNKNOWN_FIELD_ERROR not in str(exc) or restarts >= MAX_SCHEMA_RESTARTS:
                 raise
             restarts += 1
-            fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines()))
+            fields = widened()
 
 
 def ingest_feeds(
@@ -163,38 +200,34 @@ def ingest_feeds(
 ) -> list[IngestResult]:
     """Ingest several feeds at once: one query and checkpoint per feed, then wait for all.
 
-    The queries run side by side in the same application and share its
-    executors. A feed whose query stops for a new field is restarted on its
-    own with the widened schema.
+    Each feed is prepared (schema widened), started and awaited from its own
+    driver thread, so the feeds' jobs run side by side on the shared
+    executors; a feed that stops for a new field restarts on its own.
     """
-    started = []
-    for feed in feeds:
-        query, fields = ingest_feed(
-            spark, layout, feed, lambda f=feed: batch_lines(f), lambda f=feed: stream_lines(f),
-            source=source, run_id=run_id, start_only=True,
-        )
-        started.append((feed, query, fields))
-    results = []
-    for feed, query, fields in started:
-        try:
-            query.awaitTermination()
-            results.append(IngestResult(feed, tuple(fields), 0))
-        except StreamingQueryException as exc:
-            if UNKNOWN_FIELD_ERROR not in str(exc):
-                raise
-            results.append(
-                ingest_feed(
-                    spark, layout, feed, lambda f=feed: batch_lines(f), lambda f=feed: stream_lines(f),
-                    source=source, run_id=run_id,
-                )
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        futures = [
+            pool.submit(
+                ingest_feed, spark, layout, feed,
+                (lambda f=feed: batch_lines(f)), (lambda f=feed: stream_lines(f)),
+                source=source, run_id=run_id,
             )
-    return results
+            for feed in feeds
+        ]
+        return [f.result() for f in futures]
 
 
-def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    """A bronze table as a batch frame, files of older and newer schemas merged."""
-    return spark.read.option("mergeSchema", True).parquet(layout.bronze(feed))
+def enforce_schema_names(fields: Sequence[str], declared: Sequence[str]) -> None:
+    extra = [f for f in fields if f not in declared]
+    if extra:
+        raise SchemaMismatch(f"feed carries fields {extra} outside its schema; enable schema evolution to add them")
+
 
+def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
+    """A bronze table as a batch frame with every carried field.
 
-def bronze_schema(spark: SparkSession, layout: Layout, feed: str):
-    return read_bronze(spark, layout, feed).schema
+    The schema comes from the feed's carried fields, so files written before
+    a field existed read NULL for it, and a feed with no rows yet gives an
+    empty table.
+    """
+    schema = bronze_schema(carried_fields(spark, layout, feed))
+    return spark.read.schema(schema).parquet(layout.bronze(feed))

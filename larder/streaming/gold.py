@@ -15,6 +15,7 @@ as a snapshot labelled with the batch id.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,15 @@ GOLD_TABLES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
 def build_gold_tables(
     spark: SparkSession, layout: Layout, silver: dict[str, DataFrame], names: Sequence[str] = tuple(GOLD_TABLES)
 ) -> dict[str, DataFrame]:
-    out = {}
-    for name in names:
+    """Build the gold tables side by side, each from its own driver thread."""
+
+    def one(name: str) -> DataFrame:
         key, fn = GOLD_TABLES[name]
-        out[name] = build_gold(spark, layout, name, fn(silver), key)
-    return out
+        return build_gold(spark, layout, name, fn(silver), key)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(one, name) for name in names}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def city_revenue_state(orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ checkpoints make every query resume where it stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,13 @@ def ingest(spark: SparkSession, source, layout: Layout, feeds: Sequence[str], ru
 
 def silver(spark: SparkSession, layout: Layout, entities: Sequence[str]) -> None:
     """Run the silver queries of ``entities`` side by side and wait for all of them."""
-    queries = [
-        stream_silver(spark, layout, e, read_bronze(spark, layout, e).schema) for e in entities
-    ]
-    for q in queries:
-        q.awaitTermination()
+
+    def run(entity: str) -> None:
+        stream_silver(spark, layout, entity, read_bronze(spark, layout, entity).schema).awaitTermination()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(entities))) as pool:
+        for f in [pool.submit(run, e) for e in entities]:
+            f.result()
 
 
 def refresh_layers(

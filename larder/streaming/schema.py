@@ -74,26 +74,27 @@ class SchemaStore:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def load(self) -> tuple[list[FeedField], datetime | None]:
-        """The carried fields in first-landed order, and the scan high-water mark."""
-        stored = self._stored()
-        fields = (
-            stored.filter(F.col("field_name").isNotNull())
-            .groupBy("field_name")
-            .agg(
-                F.min("first_landed_at").alias("first_landed_at"),
-                F.min("position").alias("position"),
-                F.min("seq").alias("seq"),
-            )
+        """The carried fields in first-landed order, and the scan high-water mark.
+
+        One small aggregate: a row per field, plus one row (no name) whose
+        latest time is the high-water mark.
+        """
+        merged = self._stored().groupBy("field_name").agg(
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("first_landed_at").alias("last_scan"),
+            F.min("position").alias("position"),
+            F.min("seq").alias("seq"),
         )
         rows = (
-            fields.orderBy("seq", "first_landed_at", "position", "field_name")
-            .limit(MAX_FIELDS + 1)
+            merged.orderBy(F.col("seq").asc_nulls_first(), "first_landed_at", "position", "field_name")
+            .limit(MAX_FIELDS + 2)
             .collect()
         )
-        if len(rows) > MAX_FIELDS:
+        fields = [r for r in rows if r["field_name"] is not None]
+        if len(fields) > MAX_FIELDS:
             raise ValueError(f"feed schema at {self.path} has more than {MAX_FIELDS} fields")
-        mark = stored.filter(F.col("field_name").isNull()).agg(F.max("first_landed_at")).first()[0]
-        return [FeedField(r["field_name"], r["first_landed_at"], r["position"]) for r in rows], mark
+        mark = next((r["last_scan"] for r in rows if r["field_name"] is None), None)
+        return [FeedField(r["field_name"], r["first_landed_at"], r["position"]) for r in fields], mark
 
     def add(self, fields: Sequence[FeedField], scanned_through: datetime | None, seq_start: int) -> None:
         rows = [(f.name, f.first_landed_at, f.position, seq_start + i) for i, f in enumerate(fields)]

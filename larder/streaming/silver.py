@@ -92,6 +92,11 @@ def dedup_batch_writer(spark: SparkSession, entity: str, silver_path: str) -> Ca
     return write
 
 
+def silver_schema(spark: SparkSession, bronze_schema: StructType, entity: str) -> StructType:
+    """Schema of a silver table: the cleaning step applied to the bronze schema."""
+    return clean_bronze(spark.createDataFrame([], bronze_schema), entity).schema
+
+
 def stream_silver(
     spark: SparkSession, layout: Layout, entity: str, bronze_schema: StructType, *, query_suffix: str = ""
 ):
@@ -99,6 +104,7 @@ def stream_silver(
 
     The query drains what bronze holds now and stops (available-now trigger).
     """
+    ensure_table(spark, layout.silver(entity), silver_schema(spark, bronze_schema, entity), ("processing_date",))
     bronze = spark.readStream.schema(bronze_schema).parquet(layout.bronze(entity))
     writer_base = bronze
     checkpoint = layout.checkpoint(f"silver_{entity}")
@@ -123,4 +129,8 @@ def stream_silver(
 
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
-    return spark.read.option("mergeSchema", True).parquet(layout.silver(entity))
+    """A silver table as a batch frame, its schema derived from the bronze table's."""
+    from larder.streaming.bronze import bronze_schema, carried_fields
+
+    schema = silver_schema(spark, bronze_schema(carried_fields(spark, layout, entity)), entity)
+    return spark.read.schema(schema).parquet(layout.silver(entity))
