@@ -7,7 +7,7 @@ group. Money is summed exactly (see :mod:`larder.functions.money`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import (
@@ -155,41 +155,48 @@ def frequent_customers(
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Customers per month of first order, and how many ordered in the data's latest month.
 
-    One aggregate gives each customer's first and last order date; the
-    latest month overall is a one-row aggregate of that, broadcast back. The
+    One aggregate gives each customer's first and last order month; a second
+    folds customers into (first month, last month) pairs, a table of at most
+    months x months rows. The latest month overall is the largest last month
+    of that small table, so the orders are read and shuffled only once. The
     NULL customer forms its own group and counts 0 in both columns.
     """
     per_customer = orders.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")
+        month_start(F.min("order_date")).alias("first_month"),
+        month_start(F.max("order_date")).alias("last_month"),
     )
-    latest = per_customer.agg(month_start(F.max("last_date")).alias("latest_month"))
-    flagged = cross_join_one_row(per_customer, latest).select(
-        "customer_id",
-        month_start("first_date").alias("acquisition_month"),
-        F.coalesce(month_start("last_date") == F.col("latest_month"), F.lit(False)).alias("active"),
+    pairs = per_customer.groupBy("first_month", "last_month").agg(
+        F.count("customer_id").alias("customers")
     )
+    everything = Window.partitionBy()
+    latest = F.max("last_month").over(everything)
+    flagged = pairs.withColumn("active", F.coalesce(F.col("last_month") == latest, F.lit(False)))
     return (
-        flagged.groupBy("acquisition_month")
+        flagged.groupBy(F.col("first_month").alias("acquisition_month"))
         .agg(
-            F.count("customer_id").alias("customers_acquired"),
-            conditional_count(F.col("customer_id").isNotNull() & F.col("active")).alias("still_active"),
+            F.sum("customers").alias("customers_acquired"),
+            F.sum(F.when(F.col("active"), F.col("customers")).otherwise(F.lit(0))).alias("still_active"),
         )
         .orderBy(F.col("acquisition_month").asc_nulls_last())
     )
 
 
 def payment_method_share(orders: DataFrame) -> DataFrame:
-    """Orders, revenue and share of all revenue per payment method."""
+    """Orders, revenue and share of all revenue per payment method.
+
+    The overall revenue is a window sum over the per-method rows (one row per
+    payment method), so the orders are aggregated only once.
+    """
     per_method = orders.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(money("total_amount")).alias("revenue"),
     )
-    overall = per_method.agg(F.sum("revenue").alias("all_revenue"))
-    return cross_join_one_row(per_method, overall).select(
+    overall = F.sum("revenue").over(Window.partitionBy())
+    return per_method.select(
         "payment_method",
         "total_orders",
         F.col("revenue").cast("double").alias("total_revenue"),
-        percentage("revenue", "all_revenue").alias("revenue_pct"),
+        percentage("revenue", overall).alias("revenue_pct"),
     )
 
 
