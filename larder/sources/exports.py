@@ -15,10 +15,20 @@ def read_export(spark: SparkSession, path: str, entity: Entity, fmt: str = "parq
     """
     reader = spark.read.schema(entity.text_schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return _csv_options(reader).csv(path)
     return reader.parquet(path)
 
 
+def _csv_options(reader):
+    """Headered CSV kept as written: padding spaces stay, a malformed row gives NULLs."""
+    return (
+        reader.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with types inferred from the data (an extra pass over the file)."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
@@ -27,7 +37,7 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
 def csv_scan_strings(spark: SparkSession, path: str, entity: Entity, missing_ok: bool = False) -> DataFrame:
     """Headered CSV with every value as text; a missing file gives no rows when allowed."""
     try:
-        return spark.read.schema(entity.text_schema).option("header", True).csv(path)
+        return _csv_options(spark.read.schema(entity.text_schema)).csv(path)
     except Exception as exc:  # analysis error for a path that does not exist
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], entity.text_schema)

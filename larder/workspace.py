@@ -7,7 +7,6 @@ takes a fresh sub-folder of it and never removes anything it did not create.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -74,15 +73,3 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or bare path, else None."""
-    if path.startswith("file:"):
-        p = path[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
