@@ -18,7 +18,8 @@ from larder.operators.aggregates import table_row_counts as count_tables
 from larder.operators.joins import enrich_items
 from larder.plans import cleaning, reports
 from larder.sources.batch_load import load_all, load_entity, load_report
-from larder.sources.events import encode_events, write_event_lines
+from larder.functions.json import json_field
+from larder.sources.events import DEFAULT_PARTITION_KEY, encode_events, write_event_lines
 from larder.sources.notices import landing_file_audit as audit_notices
 from larder.workspace import new_layout
 
@@ -71,8 +72,8 @@ def encode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     path = layout.scratch("order_events")
     write_event_lines(events, path)
     lines = spark.read.text(path)
-    key = F.get_json_object("value", "$.order_id")
-    return lines.select(F.coalesce(key, F.lit("1")).alias("partition_key"), "value")
+    key = json_field("value", ORDERS.key, DEFAULT_PARTITION_KEY)
+    return lines.select(key.alias("partition_key"), "value")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from larder.entities import ALL_ENTITIES, BY_NAME, Entity
 from larder.functions import date_text, flag_int, instant_text, int_text, number_text
 from larder.operators.filters import drop_null_keys
 from larder.operators.lineage import stamp_load
+from larder.operators.transforms import apply_transforms
 from larder.sources.exports import read_export
 
 
@@ -57,18 +58,29 @@ def _load_deliveries(df: DataFrame) -> DataFrame:
     )
 
 
-LOAD_CASTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "orders": _load_orders,
-    "customers": _load_customers,
-    "products": _load_products,
-    "order_items": _load_order_items,
-    "deliveries": _load_deliveries,
+# Named transforms a load may apply, in the order its configuration lists them.
+TRANSFORMS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+    "type_orders": _load_orders,
+    "type_customers": _load_customers,
+    "type_products": _load_products,
+    "type_order_items": _load_order_items,
+    "type_deliveries": _load_deliveries,
+    "stamp_load": stamp_load,
+}
+
+# Per entity: the transforms applied after rows without a key are dropped.
+LOAD_CONFIG: Mapping[str, tuple[str, ...]] = {
+    "orders": ("type_orders", "stamp_load"),
+    "customers": ("type_customers", "stamp_load"),
+    "products": ("type_products", "stamp_load"),
+    "order_items": ("type_order_items", "stamp_load"),
+    "deliveries": ("type_deliveries", "stamp_load"),
 }
 
 
-def typed_load(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The load's output rows: keyed rows, typed, stamped with the load time."""
-    return stamp_load(LOAD_CASTS[entity.name](drop_null_keys(raw, entity.key)))
+def typed_load(raw: DataFrame, entity: Entity, config: Mapping[str, Sequence[str]] = LOAD_CONFIG) -> DataFrame:
+    """The load's output rows: keyed rows with the entity's configured transforms applied."""
+    return apply_transforms(drop_null_keys(raw, entity.key), config[entity.name], TRANSFORMS)
 
 
 @dataclass(frozen=True)

@@ -74,3 +74,11 @@ def test_percentage_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 32), (2, 4), (0, 0), (None, 5), (1, 3)], "p long, w long")
     got = [r[0] for r in df.select(percentage("p", "w")).collect()]
     assert got == [3.13, 50.0, None, None, 33.33]
+
+
+def test_unknown_transform_is_skipped(spark):
+    from larder.operators.transforms import apply_transforms
+
+    df = spark.createDataFrame([(1,)], "a int")
+    out = apply_transforms(df, ["double", "missing", "double"], {"double": lambda d: d.withColumn("a", F.col("a") * 2)})
+    assert out.collect()[0].a == 4
