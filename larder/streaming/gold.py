@@ -42,7 +42,8 @@ def build_gold(
     staged = layout.scratch(f"gold_{name}_merged")
     ensure_table(spark, target, aggregate.schema)
     current = spark.read.schema(aggregate.schema).parquet(target)
-    merged = upsert(current, aggregate, [key])
+    # The aggregate is grouped on the key, so its keys are unique by construction.
+    merged = upsert(current, aggregate, [key], check_unique=False)
     merged.write.mode("overwrite").parquet(staged)
     compact_and_cluster(spark.read.parquet(staged), target, key, n_files)
     return spark.read.parquet(target)

@@ -28,18 +28,24 @@ DEFAULT_SOURCE = "landing"
 
 @dataclass(frozen=True)
 class LineTableSource:
-    """Landed lines kept as a Parquet table; ``glob`` picks its files within ``folder``."""
+    """Landed lines kept as a Parquet table; ``glob`` picks its files within ``folder``.
+
+    ``max_files_per_trigger`` bounds the files of one micro-batch, which keeps
+    batches (and the silver key lookups they drive) at a fixed size when a
+    large backlog is drained.
+    """
 
     spark: SparkSession
     folder: str
     glob: str | None = None
+    max_files_per_trigger: int | None = None
 
     def batch(self, feed: str) -> DataFrame:
         path = self.folder if self.glob is None else f"{self.folder.rstrip('/')}/{self.glob}"
         return line_table(self.spark, path).filter(F.col("feed") == feed)
 
     def stream(self, feed: str) -> DataFrame:
-        return line_table_stream(self.spark, self.folder, self.glob)
+        return line_table_stream(self.spark, self.folder, self.glob, self.max_files_per_trigger)
 
 
 @dataclass(frozen=True)
@@ -48,12 +54,13 @@ class JsonFolderSource:
 
     spark: SparkSession
     landing: str
+    max_files_per_trigger: int | None = None
 
     def batch(self, feed: str) -> DataFrame:
         return json_files(self.spark, self.landing, feed)
 
     def stream(self, feed: str) -> DataFrame:
-        return json_file_stream(self.spark, self.landing, feed)
+        return json_file_stream(self.spark, self.landing, feed, self.max_files_per_trigger)
 
 
 def ingest(spark: SparkSession, source, layout: Layout, feeds: Sequence[str], run_id: str, label: str = DEFAULT_SOURCE):
