@@ -6,6 +6,7 @@ from larder.functions.money import money, money_avg, money_sum, percentage
 from larder.functions.parsing import (
     date_text,
     decimal_text,
+    event_instant,
     flag_bool,
     flag_int,
     instant_date,
@@ -19,6 +20,7 @@ from larder.functions.text import is_missing_text, lowercase, title_case
 __all__ = [
     "date_text",
     "decimal_text",
+    "event_instant",
     "event_time_text",
     "flag_bool",
     "flag_int",

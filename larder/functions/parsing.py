@@ -91,3 +91,17 @@ def text_to_date(col: str | Column) -> Column:
     """Leading yyyy-MM-dd of a date or date-time text as DATE (drops the time)."""
     c = as_column(col)
     return date_text(F.substring(c, 1, 10))
+
+
+# Event time text: date, T, time of day and up to six fraction digits.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
+
+
+def event_instant(col: str | Column) -> Column:
+    """'yyyy-MM-ddTHH:mm:ss[.ffffff]' event time text as a UTC instant; other text NULL."""
+    c = as_column(col)
+    normalised = F.concat(F.regexp_replace(c, "T", " "), F.lit("+00:00"))
+    return F.when(
+        c.rlike(EVENT_TIME_PATTERN),
+        F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")),
+    )

@@ -136,6 +136,11 @@ def purge_invalid_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame
     return purge_invalid_orders(bronze_rows(spark, data_dir, "orders"))
 
 
+def late_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing month: live order events and those that landed a day or more late."""
+    return reports.late_order_events(landed_lines(spark, data_dir))
+
+
 def delivered_orders(spark: SparkSession, data_dir: str, status: str = reports.DELIVERED) -> DataFrame:
     return reports.delivered_orders(bronze_rows(spark, data_dir, "orders"), status)
 

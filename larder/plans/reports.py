@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import (
     date_text,
+    event_instant,
     month_start,
     money,
     money_avg,
@@ -240,3 +241,34 @@ def delivery_agent_performance(deliveries: DataFrame, minutes: int = SLA_MINUTES
         .select("agent_id", "agent_name", "total_deliveries", "within_sla", "sla_percentage",
                 "avg_minutes", "avg_rating")
     )
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def late_order_events(lines: DataFrame, late_days: int = 1) -> DataFrame:
+    """How late live order events land: per UTC month of landing, events and late events.
+
+    Live app orders carry ``event_time``; an event is late when it landed
+    ``late_days`` days or more after that time. One row per landing month
+    with live events: their count, the late ones, the late share (percent,
+    two places) and the largest delay in whole days.
+    """
+    tz = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    live = lines.filter(F.col("feed") == "orders").select(
+        "landed_at", event_instant(F.get_json_object("body", "$.event_time")).alias("event_ts")
+    ).filter(F.col("event_ts").isNotNull())
+    delay = F.unix_micros("landed_at") - F.unix_micros("event_ts")
+    landed_month = F.trunc(F.to_date(F.to_utc_timestamp("landed_at", tz)), "month")
+    per_month = live.groupBy(landed_month.alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("live_events"),
+        conditional_count(delay >= late_days * MICROS_PER_DAY).alias("late_events"),
+        F.max(delay).alias("max_delay"),
+    )
+    return per_month.select(
+        "landed_month",
+        "live_events",
+        "late_events",
+        percentage("late_events", "live_events").alias("late_pct"),
+        F.floor(F.col("max_delay") / MICROS_PER_DAY).cast("int").alias("max_days_late"),
+    ).orderBy("landed_month")
