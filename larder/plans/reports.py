@@ -21,7 +21,7 @@ from larder.functions import (
     percentage,
 )
 from larder.operators.aggregates import conditional_count
-from larder.operators.joins import broadcast_if_small, cross_join_one_row, join_orders_customers
+from larder.operators.joins import broadcast_if_small, join_orders_customers
 from larder.operators.windows import lag_change, rank_desc_within, running_total, top_k_per_group
 
 SLA_MINUTES = 15

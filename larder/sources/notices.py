@@ -16,9 +16,7 @@ def landing_file_audit(notices: DataFrame) -> DataFrame:
     records = notices.select("notice_id", F.explode("records").alias("r"))
     key = F.col("r.s3.object.key")
     file_name = F.substring_index(key, "/", -1)
-    directory = F.when(
-        F.instr(key, "/") > 0, F.expr("left(r.s3.object.key, length(r.s3.object.key) - length(substring_index(r.s3.object.key, '/', -1)) - 1)")
-    ).otherwise(F.lit(""))
+    directory = F.regexp_extract(key, r"^(.*)/[^/]*$", 1)
     return records.select(
         "notice_id",
         F.col("r.s3.bucket.name").alias("bucket"),

@@ -39,7 +39,7 @@ from larder.plans.cleaning import (
     type_products,
 )
 from larder.operators.filters import drop_null_keys
-from larder.streaming.bronze import LANDED_AT
+from larder.streaming.bronze import LANDED_AT, bronze_schema, carried_fields
 from larder.workspace import Layout, ensure_table
 
 # Batches with at most this many distinct keys look up silver through a broadcast.
@@ -63,7 +63,12 @@ def earliest_per_key(df: DataFrame, key: str, order_col: str = LANDED_AT) -> Dat
     """One row per key: the one with the smallest ``order_col`` (ties: any one)."""
     cols = [c for c in df.columns if c != key]
     first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col))
-    return df.groupBy(key).agg(first.alias("_row")).select(key, *[F.col("_row").getField(c).alias(c) for c in cols]).select(*df.columns)
+    return (
+        df.groupBy(key)
+        .agg(first.alias("_row"))
+        .select(key, *[F.col("_row").getField(c).alias(c) for c in cols])
+        .select(*df.columns)
+    )
 
 
 def new_keys_only(spark: SparkSession, batch: DataFrame, silver_path: str, key: str) -> DataFrame:
@@ -130,7 +135,5 @@ def stream_silver(
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
     """A silver table as a batch frame, its schema derived from the bronze table's."""
-    from larder.streaming.bronze import bronze_schema, carried_fields
-
     schema = silver_schema(spark, bronze_schema(carried_fields(spark, layout, entity)), entity)
     return spark.read.schema(schema).parquet(layout.silver(entity))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from larder.jobs import batch, common
 from larder.plans import reports
 

@@ -10,8 +10,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from larder.streaming import refresh
 from larder.streaming.bronze import read_bronze
