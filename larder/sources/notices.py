@@ -26,10 +26,16 @@ def landing_file_audit(notices: DataFrame) -> DataFrame:
     )
 
 
+# Columns of Spark's binaryFile source; the content column is never selected,
+# so file contents are not read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def landing_file_stream_audit(spark, landing: str) -> DataFrame:
-    """Newly landed files as a stream: path and size from the file listing, contents unread."""
+    """Newly landed files as a stream: folder, name and size from the listing, contents unread."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
         .load(landing)
     )

@@ -133,3 +133,40 @@ def test_line_table_source_and_live_revenue_survive_restart(spark, scratch):
     append([order("c", "2.5"), order("a", "99")], 2)
     assert run() == {"Kestrel Bay": (2, 12.5), "Quillon": (1, 5.0)}
     assert run() == {"Kestrel Bay": (2, 12.5), "Quillon": (1, 5.0)}
+
+
+def test_carried_schema_only_widens(spark, scratch):
+    from larder.streaming.schema import SchemaStore, evolve_feed_schema
+
+    store = SchemaStore(spark, os.path.join(scratch, "schema"))
+
+    def lines(bodies, minute):
+        at = dt.datetime(2024, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
+        rows = [("f.json", i, "orders", at, b) for i, b in enumerate(bodies)]
+        return spark.createDataFrame(rows, LANDED_LINE_SCHEMA).select("event_file", "feed", "landed_at", "body")
+
+    first = evolve_feed_schema(store, lines(['{"a": 1, "b": null}', "not json"], 1))
+    assert [f.name for f in first] == ["a", "b"]
+    second = evolve_feed_schema(store, lines(['{"a": 2}', '{"A": 3}'], 2))
+    assert [f.name for f in second] == ["a", "b", "A"]
+    assert [f.name for f in store.load()[0]] == ["a", "b", "A"]
+
+
+def test_landed_files_stream_audit(spark, scratch):
+    from larder.sources.notices import landing_file_stream_audit
+
+    landing = os.path.join(scratch, "landing")
+    land(landing, "orders", "a.json", [order("O1")], minute=1)
+    land(landing, "customers", "b.json", ['{"customer_id": "C1"}'], minute=2)
+    seen = []
+    query = (
+        landing_file_stream_audit(spark, landing)
+        .writeStream.foreachBatch(lambda df, _: seen.extend(df.collect()))
+        .option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = sorted((r.file_name, r.size_bytes) for r in seen)
+    assert [g[0] for g in got] == ["a.json", "b.json"]
+    assert all(size > 0 for _, size in got)
