@@ -45,11 +45,3 @@ def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
         "product_name", "category", "unit_price",
     )
 
-
-def cross_join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row.
-
-    The right side is a global aggregate, so its size is one row by
-    construction and it is always broadcast.
-    """
-    return df.crossJoin(F.broadcast(one_row))

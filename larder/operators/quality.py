@@ -186,14 +186,18 @@ def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
     """Per entity: rows before and after a step and the rows it dropped."""
     parts = []
     for name, (before, after) in pairs.items():
-        b = before.agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after.agg(F.count(F.lit(1)).alias("rows_after"))
+        tagged = before.select(F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+            after.select(F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+        )
         parts.append(
-            b.crossJoin(a).select(
+            tagged.agg(
+                F.sum("_b").cast("bigint").alias("rows_before"),
+                F.sum("_a").cast("bigint").alias("rows_after"),
+            ).select(
                 F.lit(name).alias("entity"),
-                "rows_before",
-                "rows_after",
-                (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),
+                F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+                F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+                (F.coalesce("rows_before", F.lit(0)) - F.coalesce("rows_after", F.lit(0))).alias("rows_dropped"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
