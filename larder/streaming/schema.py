@@ -25,7 +25,8 @@ from larder.workspace import ensure_table
 # bound keeps the field list small enough to hold on the driver.
 MAX_FIELDS = 10_000
 
-STORE_SCHEMA = "field_name string, first_landed_at timestamp, position int, seq bigint"
+# Field rows (kind 'field') and scan rows (kind 'scan'), partitioned by kind.
+STORE_SCHEMA = "field_name string, first_landed_at timestamp, position int, seq bigint, kind string"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class SchemaStore:
         self.path = path
 
     def _stored(self) -> DataFrame:
-        ensure_table(self.spark, self.path, STORE_SCHEMA)
+        ensure_table(self.spark, self.path, STORE_SCHEMA, ("kind",))
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def load(self) -> tuple[list[FeedField], datetime | None]:
@@ -97,11 +98,17 @@ class SchemaStore:
         return [FeedField(r["field_name"], r["first_landed_at"], r["position"]) for r in fields], mark
 
     def add(self, fields: Sequence[FeedField], scanned_through: datetime | None, seq_start: int) -> None:
-        rows = [(f.name, f.first_landed_at, f.position, seq_start + i) for i, f in enumerate(fields)]
+        rows = [(f.name, f.first_landed_at, f.position, seq_start + i, "field") for i, f in enumerate(fields)]
         if scanned_through is not None:
-            rows.append((None, scanned_through, None, None))
+            rows.append((None, scanned_through, None, None, "scan"))
         if rows:
-            self.spark.createDataFrame(rows, STORE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            (
+                self.spark.createDataFrame(rows, STORE_SCHEMA)
+                .coalesce(1)
+                .write.mode("append")
+                .partitionBy("kind")
+                .parquet(self.path)
+            )
 
 
 def evolve_feed_schema(store: SchemaStore, lines: DataFrame) -> list[FeedField]:
