@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for DuckDB over the same input tables.
+"""SQL twins of the reports, for DuckDB over the same input tables.
 
 Each ``sql/<name>.sql`` file states, in plain SQL over the raw tables, what
 the query of that name returns. Tests run both and compare the results.
