@@ -46,20 +46,21 @@ def city_revenue_priced(orders: DataFrame) -> DataFrame:
     return city_revenue(priced).orderBy(F.col("total_revenue").desc(), F.col("city").asc_nulls_last())
 
 
-def product_performance(items: DataFrame, products: DataFrame) -> DataFrame:
+def product_performance(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
     """Units sold and revenue per product category, largest revenue first.
 
     Lines are first summed per product, which turns a product on a tenth of
     all lines into one row per partition before any shuffle; only then are
     the per-product sums joined to the catalogue (inner: unknown or NULL
-    products drop out) and rolled up to categories.
+    products drop out) and rolled up to categories. ``products_bound`` (the
+    raw catalogue) makes the broadcast size check a short scan.
     """
     per_product = items.groupBy("product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.sum(money("line_total")).alias("revenue"),
     )
     catalogue = products.select("product_id", "category")
-    joined = per_product.join(broadcast_if_small(catalogue), "product_id", "inner")
+    joined = per_product.join(broadcast_if_small(catalogue, bound_by=products_bound), "product_id", "inner")
     return (
         joined.groupBy("category")
         .agg(
