@@ -130,7 +130,11 @@ def rank_desc_within(
         StructField("_pid", IntegerType(), False), StructField(rank_col, LongType(), False),
     ])
     local = ranged.mapInPandas(_local_ranks(group_col, metric, rank_col), schema)
-    counts = local.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Row counts per checkpointed partition; reading the checkpoint keeps
+    # each row in the partition whose id the local ranking saw.
+    counts = ranged.groupBy(F.spark_partition_id().alias("_pid"), group_col).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col("_pid").alias("_offset_pid"),
