@@ -170,3 +170,20 @@ def test_landed_files_stream_audit(spark, scratch):
     got = sorted((r.file_name, r.size_bytes) for r in seen)
     assert [g[0] for g in got] == ["a.json", "b.json"]
     assert all(size > 0 for _, size in got)
+
+
+def test_new_field_is_refused_without_evolution(spark, scratch):
+    from larder.operators.maintenance import SchemaMismatch
+    from larder.streaming.bronze import ingest_feed
+
+    landing = os.path.join(scratch, "landing")
+    layout = Layout(os.path.join(scratch, "base"))
+    source = JsonFolderSource(spark, landing)
+    land(landing, "orders", "a.json", [order("O1", loyalty_tier="gold")], minute=1)
+    try:
+        ingest_feed(spark, layout, "orders", lambda: source.batch("orders"), lambda: source.stream("orders"),
+                    source="landing", run_id="r", evolve=False)
+    except SchemaMismatch as exc:
+        assert "loyalty_tier" in str(exc)
+    else:
+        raise AssertionError("a new field was accepted with evolution off")
