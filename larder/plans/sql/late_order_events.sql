@@ -8,10 +8,10 @@ WITH live AS (
     WHERE feed = 'orders' AND try(json_valid(body)) AND json_type(body) = 'OBJECT'
 ),
 per_month AS (
-    SELECT CAST(date_trunc('month', CAST(landed_at AS TIMESTAMP)) AS DATE) AS landed_month,
+    SELECT CAST(date_trunc('month', timezone('UTC', landed_at)) AS DATE) AS landed_month,
            COUNT(*) AS live_events,
-           COUNT(*) FILTER (WHERE epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us(event_ts) >= 86400000000) AS late_events,
-           max(epoch_us(CAST(landed_at AS TIMESTAMP)) - epoch_us(event_ts)) AS max_delay
+           COUNT(*) FILTER (WHERE epoch_us(timezone('UTC', landed_at)) - epoch_us(event_ts) >= 86400000000) AS late_events,
+           max(epoch_us(timezone('UTC', landed_at)) - epoch_us(event_ts)) AS max_delay
     FROM live
     WHERE event_ts IS NOT NULL
     GROUP BY ALL
