@@ -60,15 +60,19 @@ def feed_glob(landing: str, feed: str) -> str:
     return f"{landing.rstrip('/')}/streaming/{feed}/*/*/*/*/*"
 
 
-def _relative_path(path_col, landing: str):
-    """Path of a landed file relative to the landing root (``streaming/...``)."""
-    return F.regexp_extract(path_col, r"(streaming/.*)$", 1)
+# A landed file's own part of its path: streaming/<feed>/yyyy/MM/dd/HH/<name>.
+LANDED_PATH_PATTERN = r"^.*/(streaming/[^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+)$"
+
+
+def _relative_path(path_col):
+    """Path of a landed file from its ``streaming/`` folder on, as the landing zone names it."""
+    return F.regexp_extract(path_col, LANDED_PATH_PATTERN, 1)
 
 
 def json_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """A feed's landed JSON files as a batch frame of landed lines."""
     raw = spark.read.format("text").load(feed_glob(landing, feed))
-    return _as_lines(raw, landing, feed)
+    return _as_lines(raw, feed)
 
 
 def json_file_stream(
@@ -78,12 +82,12 @@ def json_file_stream(
     reader = spark.readStream.format("text").option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_lines(reader.load(feed_glob(landing, feed)), landing, feed)
+    return _as_lines(reader.load(feed_glob(landing, feed)), feed)
 
 
-def _as_lines(raw: DataFrame, landing: str, feed: str) -> DataFrame:
+def _as_lines(raw: DataFrame, feed: str) -> DataFrame:
     return raw.select(
-        _relative_path(F.col("_metadata.file_path"), landing).alias("event_file"),
+        _relative_path(F.col("_metadata.file_path")).alias("event_file"),
         F.lit(feed).alias("feed"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
