@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -120,18 +120,33 @@ def evolve_feed_schema(store: SchemaStore, lines: DataFrame) -> list[FeedField]:
     """
     known, mark = store.load()
     recent = lines if mark is None else lines.filter(F.col("landed_at") >= F.lit(mark))
-    scanned = Observation("scanned")
-    recent = recent.observe(scanned, F.max("landed_at").alias("through"))
-    seen = field_order(observed_fields(recent)).limit(MAX_FIELDS + 1).collect()
+    # One aggregate gives both the fields and how far the lines were read:
+    # every line takes part (lines that are no JSON object under no name).
+    per_field = (
+        recent.select("landed_at", F.posexplode_outer(object_keys("body")).alias("position", "field_name"))
+        .groupBy("field_name")
+        .agg(
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.min("position").alias("position"),
+        )
+    )
+    rows = (
+        per_field.orderBy(F.col("first_landed_at").asc_nulls_last(), "position", "field_name")
+        .limit(MAX_FIELDS + 2)
+        .collect()
+    )
+    seen = [r for r in rows if r["field_name"] is not None]
     if len(seen) > MAX_FIELDS:
         raise ValueError(f"feed carries more than {MAX_FIELDS} fields")
+    through = max((r["last_landed_at"] for r in rows if r["last_landed_at"] is not None), default=None)
     names = {f.name for f in known}
     fresh = [
         FeedField(r["field_name"], r["first_landed_at"], r["position"])
         for r in seen
         if r["field_name"] not in names
     ]
-    store.add(fresh, scanned.get.get("through"), seq_start=len(known) + 1)
+    store.add(fresh, through, seq_start=len(known) + 1)
     return known + fresh
 
 

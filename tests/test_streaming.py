@@ -187,3 +187,24 @@ def test_new_field_is_refused_without_evolution(spark, scratch):
         assert "loyalty_tier" in str(exc)
     else:
         raise AssertionError("a new field was accepted with evolution off")
+
+
+def test_refresh_twice_with_empty_feeds(spark, scratch):
+    """Only orders have landed: the other feeds give empty tables, and a rerun changes nothing."""
+    folder = os.path.join(scratch, "lines")
+    layout = Layout(os.path.join(scratch, "base"))
+    at = dt.datetime(2024, 1, 1, 0, 1, tzinfo=dt.timezone.utc)
+    rows = [("streaming/orders/a.json", i, "orders", at, b)
+            for i, b in enumerate([order("a", "10"), order("b", None, city=None), "{broken"])]
+    spark.createDataFrame(rows, LANDED_LINE_SCHEMA).write.parquet(folder)
+    source = LineTableSource(spark, folder)
+
+    def counts(run_id):
+        out = refresh.refresh_layers(spark, source, layout, run_id)
+        return {(r.layer, r.table_name): r.row_count for r in out.collect()}
+
+    first = counts("r1")
+    assert first[("bronze", "orders")] == 2 and first[("silver", "orders")] == 2
+    assert first[("bronze", "customers")] == 0 and first[("silver", "deliveries")] == 0
+    assert first[("gold", "city_revenue")] == 2 and first[("gold", "product_performance")] == 0
+    assert counts("r2") == first
