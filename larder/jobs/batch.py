@@ -178,6 +178,14 @@ def enrich_items_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_revenue_rank(
+        _clean(spark, data_dir, "order_items", ("product_id", "quantity", "line_total")),
+        _clean(spark, data_dir, "products", ("product_name", "category")),
+        products_bound=export(spark, data_dir, "products"),
+    )
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_lifetime_value(
         _clean(spark, data_dir, "orders", ("customer_id", "order_date", "total_amount"))

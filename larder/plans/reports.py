@@ -22,7 +22,7 @@ from larder.functions import (
 )
 from larder.operators.aggregates import conditional_count
 from larder.operators.joins import broadcast_if_small, join_orders_customers
-from larder.operators.windows import lag_change, rank_desc_within, running_total, top_k_per_group
+from larder.operators.windows import lag_change, rank_desc_within, rank_within, running_total, top_k_per_group
 
 SLA_MINUTES = 15
 DELIVERED = "DELIVERED"
@@ -273,3 +273,22 @@ def late_order_events(lines: DataFrame, late_days: int = 1) -> DataFrame:
         percentage("late_events", "live_events").alias("late_pct"),
         F.floor(F.col("max_delay") / MICROS_PER_DAY).cast("int").alias("max_days_late"),
     ).orderBy("landed_month")
+
+
+def product_revenue_rank(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
+    """Products ranked by revenue within their category, ties sharing a rank.
+
+    Lines are summed per product before the join, so the window sees one row
+    per product of the catalogue (a table that does not grow with orders).
+    """
+    per_product = items.groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
+        F.sum(money("line_total")).alias("revenue"),
+    )
+    catalogue = products.select("product_id", "product_name", "category")
+    joined = per_product.join(broadcast_if_small(catalogue, bound_by=products_bound), "product_id", "inner")
+    ranked = joined.select(
+        "category", "product_id", "product_name", "units_sold",
+        F.col("revenue").cast("double").alias("revenue"),
+    )
+    return ranked.withColumn("category_rank", rank_within(["category"], "revenue", nulls_last=True))
