@@ -29,3 +29,15 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 def test_catalogue_is_broadcast(spark, sf001):
     text = plan(batch.product_performance(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_dedup_and_report_aggregate_map_side(spark, sf001):
+    text = plan(batch.city_revenue(spark, sf001))
+    assert "partial_min(struct(" in text
+    assert "partial_sum(" in text
+
+
+def test_spend_rank_has_no_single_partition_window_over_customers(spark, sf001):
+    text = plan(batch.customer_spend_rank(spark, sf001))
+    assert "MapInPandas" in text
+    assert "rank(" not in text
