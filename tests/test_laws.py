@@ -38,3 +38,14 @@ def test_live_revenue_equals_gold_revenue(spark, sf001):
     assert same_multiset(live, gold)
     silver_rows = streams.silver_orders_stream(spark, sf001).count()
     assert sum(r.total_orders for r in gold) == silver_rows
+
+
+def test_customer_feed_latest_record_wins(spark, sf001):
+    merged = batch.upsert_customers(spark, sf001)
+    touched = merged.filter(F.col("updated_at").isNotNull())
+    assert touched.groupBy("customer_id").count().filter("count > 1").count() == 0
+    lines = common.bronze_rows_with_landing(spark, sf001, "customers").filter(F.col("customer_id").isNotNull())
+    latest = lines.groupBy("customer_id").agg(F.max("_landed_at").alias("latest"))
+    joined = touched.join(latest, "customer_id")
+    assert joined.count() == latest.count()
+    assert joined.filter(F.col("updated_at") != F.col("latest")).count() == 0

@@ -208,3 +208,20 @@ def test_refresh_twice_with_empty_feeds(spark, scratch):
     assert first[("bronze", "customers")] == 0 and first[("silver", "deliveries")] == 0
     assert first[("gold", "city_revenue")] == 2 and first[("gold", "product_performance")] == 0
     assert counts("r2") == first
+
+
+def test_hot_key_keeps_its_first_landed_version(spark, scratch):
+    """One id carries most rows, spread over many landing times; the earliest wins."""
+    folder = os.path.join(scratch, "lines")
+    layout = Layout(os.path.join(scratch, "base"))
+    rows = []
+    for i in range(600):
+        at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=600 - i)
+        rows.append((f"streaming/orders/f{i}.json", 0, "orders", at, order("", str(i))))
+    rows.append(("streaming/orders/other.json", 0, "orders", dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), order("z", "5")))
+    spark.createDataFrame(rows, LANDED_LINE_SCHEMA).repartition(6).write.parquet(folder)
+    source = LineTableSource(spark, folder)
+    refresh.ingest(spark, source, layout, ["orders"], "r")
+    refresh.silver(spark, layout, ["orders"])
+    got = {r.order_id: r.total_amount for r in read_silver(spark, layout, "orders").collect()}
+    assert got == {"": 599.0, "z": 5.0}
