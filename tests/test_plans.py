@@ -41,3 +41,27 @@ def test_spend_rank_has_no_single_partition_window_over_customers(spark, sf001):
     text = plan(batch.customer_spend_rank(spark, sf001))
     assert "MapInPandas" in text
     assert "rank(" not in text
+
+
+def test_delivered_filter_reaches_the_stored_bronze_scan(spark, scratch):
+    import datetime as dt
+    import json
+
+    from larder.streaming import refresh
+    from larder.streaming.bronze import read_bronze
+    from larder.streaming.landing import LANDED_LINE_SCHEMA
+    from larder.streaming.refresh import LineTableSource
+    from larder.workspace import Layout
+
+    folder = f"{scratch}/lines"
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    bodies = [json.dumps({"order_id": f"o{i}", "status": s}) for i, s in enumerate(["DELIVERED", "PENDING"])]
+    rows = [("streaming/orders/a.json", i, "orders", at, b) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, LANDED_LINE_SCHEMA).write.parquet(folder)
+    layout = Layout(f"{scratch}/base")
+    refresh.ingest(spark, LineTableSource(spark, folder), layout, ["orders"], "r")
+    df = reports.delivered_orders(read_bronze(spark, layout, "orders"))
+    text = plan(df)
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,DELIVERED)]" in text
+    assert "ReadSchema: struct<order_id:string,customer_id:string,status:string,total_amount:string>" in text
+    assert [r.order_id for r in df.collect()] == ["o0"]
