@@ -4,8 +4,8 @@ A text's subwords are its byte sequences of two to four, hashed into buckets. Th
 embeddings of its buckets are averaged and a linear layer gives each language's
 score. Both are trained by stochastic gradient descent on a bounded sample of
 labelled texts, and a part of the sample that isn't trained on calibrates the
-probabilities, so that a rejected text is one whose best language is more likely
-wrong than right.
+probabilities. A text is rejected when no language reaches the least probability,
+which lies below one half so that a text in two languages stays.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BUCKET_BITS = 15
 #: Texts of each language to train on, about.
 SAMPLE_PER_LANGUAGE = 500
 #: Texts below this probability are rejected.
-MIN_PROBABILITY = 0.5
+MIN_PROBABILITY = 0.4
 
 _FOLD = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from larder.llm.bytebpe import encode_documents
 from larder.llm.common import read_table, work_folder
 from larder.llm.language import fit, identify
+from larder.llm.metricjoin import near_vectors
+from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents
 from larder.llm.tokenfiles import read_files, write_token_files
+from larder.llm.warc import archive_pages, read_archives
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,3 +49,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = identify(docs, fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from compressed web archives."""
+    archives, folder = archive_pages(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))
+    return read_archives(archives, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), work_folder(spark, "near-vectors"))
