@@ -13,6 +13,7 @@ from larder.llm.language import fit, identify
 from larder.llm.metricjoin import near_vectors
 from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents
+from larder.llm.personal import KINDS, find_personal_data
 from larder.llm.tokenfiles import read_files, write_token_files
 from larder.llm.warc import archive_pages, read_archives
 
@@ -65,3 +66,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return near_vectors(read_table(spark, data_dir, "embeddings"), work_folder(spark, "near-vectors"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    by_pattern = F.filter("found", lambda s: ~s["added"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
