@@ -14,6 +14,7 @@ from larder.llm.metricjoin import near_vectors
 from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents
 from larder.llm.personal import KINDS, find_personal_data
+from larder.llm.shinglejoin import shingle_groups
 from larder.llm.tokenfiles import read_files, write_token_files
 from larder.llm.warc import archive_pages, read_archives
 
@@ -79,3 +80,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by four fifths or more common word shingles."""
+    return shingle_groups(read_table(spark, data_dir, "documents"), work_folder(spark, "shingles"))
