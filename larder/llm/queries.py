@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.llm.bytebpe import encode_documents
 from larder.llm.common import read_table, work_folder
 from larder.llm.language import fit, identify
+from larder.llm.linededup import remove_repeated_lines
 from larder.llm.metricjoin import near_vectors
 from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents
@@ -85,3 +86,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by four fifths or more common word shingles."""
     return shingle_groups(read_table(spark, data_dir, "documents"), work_folder(spark, "shingles"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier lines of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), work_folder(spark, "lines"))
