@@ -75,9 +75,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     by_pattern = F.filter("found", lambda s: ~s["added"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
-        *(F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *map(number, KINDS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
