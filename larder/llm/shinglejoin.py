@@ -3,8 +3,9 @@
 Two sets that are similar enough share a token among the first few of each, under
 any order of tokens that all documents follow. Rare tokens come first, by counts over
 the whole corpus. The first order finds candidates through an index of these
-prefixes; another order, which breaks ties differently, must also give a shared
-token before two sets are compared.
+prefixes, and the number of tokens that two prefixes share bounds their similarity;
+another order, which breaks ties differently, must also give a shared token before
+two sets are compared.
 
 Groups of near copies would give a pair for every two members. So each document is
 first compared with one leader. Only candidates that this leaves in different groups
@@ -13,7 +14,7 @@ are compared next, which finds every link that can still join groups.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,18 +129,33 @@ def shared_tokens(docs: DataFrame, counts: np.ndarray, bins: int, words: int, pe
     return index.groupBy("bin", "known").applyInArrow(find, "token long, node long")
 
 
-def matching_pairs(pairs: DataFrame, sets: DataFrame, tokens: str, match: Callable[[int, int, int], bool]) -> DataFrame:
-    """The pairs (``a``, ``b``) whose set sizes and number of common ``tokens`` satisfy ``match``."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col(tokens).alias(f"{name}_tokens"))
+def likely_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that may be similar, given how many prefix tokens they have in ``common``.
+
+    Of the two prefixes, the one that ends first in the global order holds all tokens
+    that the sets can share up to there; the rest of that set bounds what may follow.
+    """
+    for name in "ab":
+        pairs = pairs.join(sizes.toDF(name, f"{name}_n"), name)
+    after = lambda n: F.ceil(F.col(n) * percent / 100) - 1
+    most = F.col("common") + F.greatest(after("a_n"), after("b_n"))
+    near_size = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    return pairs.where(near_size & (most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share a prefix token under the second order too and whose whole sets are similar."""
+    side = lambda name: sets.toDF(name, f"{name}_tokens", f"{name}_first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(f"{s}_tokens")] for s in "ab")
-            sizes = zip(batch.column("a_n").to_pylist(), batch.column("b_n").to_pylist())
-            kept = pa.array([match(m, n, len(np.intersect1d(x, y, assume_unique=True))) for x, y, (m, n) in zip(a, b, sizes)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(kept)
+            read = lambda name: [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(name)]
+            common = lambda x, y: len(np.intersect1d(x, y, assume_unique=True))
+            rows = zip(read("a_tokens"), read("b_tokens"), read("a_first"), read("b_first"))
+            kept = [common(p, q) > 0 and common(x, y) * (100 + percent) >= (len(x) + len(y)) * percent for x, y, p, q in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
 def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -158,31 +174,28 @@ def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = W
     entries = nodes.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
     index = stored(shared_tokens(docs, counts, int(entries // BIN_ENTRIES) + 1, words, percent).distinct(), f"{work}/tokens")
 
-    active = nodes.join(index.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), f"{work}/nodes")
+    sizes = chosen.select("node", "n")
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shingle_sets(batch.column("text").to_pylist(), words)
             other = [np.sort(first_tokens(s, shared.value, percent, 1)).tobytes() for s in found]
-            yield _batch({"node": batch.column("node"), "n": pa.array(map(len, found), pa.int64()), "tokens": pa.array([s.tobytes() for s in found], pa.binary()), "first": pa.array(other, pa.binary())})
-
-    sets = docs.join(active, "doc_id").select("node", "text").mapInArrow(sets_of, "node long, n long, tokens binary, first binary")
-    sets = stored(sets, f"{work}/sets")
-
-    def similar(m: int, n: int, common: int) -> bool:
-        return 100 * common >= percent * (m + n - common)
-
-    def may_be_similar(m: int, n: int, common: int) -> bool:
-        return common > 0 and 100 * min(m, n) >= percent * max(m, n)
+            yield _batch({"node": batch.column("node"), "tokens": pa.array([s.tobytes() for s in found], pa.binary()), "first": pa.array(other, pa.binary())})
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        likely = stored(matching_pairs(pairs, sets, "first", may_be_similar), f"{work}/{name}-likely")
-        return stored(matching_pairs(likely, sets, "tokens", similar), f"{work}/{name}")
-
-    leaders = index.groupBy("token").agg(F.min("node").alias("leader"))
-    led = index.join(leaders, "token").where("node != leader").groupBy("node", "leader").count()
-    led = led.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("node", "a")
+        pairs = stored(pairs, f"{work}/{name}-pairs")
+        needed = chosen.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+        sets = docs.join(stored(needed.select("node", "doc_id"), f"{work}/{name}-needed"), "doc_id").select("node", "text")
+        sets = stored(sets.mapInArrow(sets_of, "node long, tokens binary, first binary"), f"{work}/{name}-sets")
+        return stored(similar_pairs(pairs, sets, percent), f"{work}/{name}")
+
+    # The text that others were copied from shares its tokens with most of them, so it leads best.
+    weights = index.join(index.groupBy("token").agg(F.count("*").alias("nodes")), "token").groupBy("node").agg(F.sum("nodes").alias("weight"))
+    leaders = index.join(weights, "node").groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
+    led = index.withColumnRenamed("node", "a").join(leaders, "token").where("a != b").groupBy("a", "b").agg(F.count("*").alias("common"))
+    led = likely_pairs(led, sizes, percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
     links = verified(led, "led")
     groups = connected_components(links, f"{work}/led-groups")
 
@@ -192,8 +205,8 @@ def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = W
     mixed = placed.join(held.where("groups > 1").drop("groups"), "token")
     others = mixed.where(F.col("group") != F.col("largest")).select("token", F.col("node").alias("a"), F.col("group").alias("a_group"))
     apart = others.join(mixed.select("token", F.col("node").alias("b"), "group"), "token").where("a_group != group")
-    pairs = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(verified(pairs, "rest"))
+    pairs = apart.select("token", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().groupBy("a", "b").agg(F.count("*").alias("common"))
+    links = links.union(verified(likely_pairs(pairs, sizes, percent).select("a", "b"), "rest"))
 
     groups = connected_components(links, f"{work}/groups")
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
