@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(col: str | Column) -> Column:
     """Accept a column name or a Column."""
     return F.col(col) if isinstance(col, str) else col
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -44,8 +44,8 @@ def int_text(col: str | Column) -> Column:
     '18.5', text out of the INT range and any other text give NULL. Going
     through DECIMAL keeps '18.0' readable, which a direct INT cast rejects.
     """
-    d = decimal_text(col, 38, 10)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    d, whole = decimal_text(col, 38, 10), number_text(col)
+    return F.when((d == F.floor(d)) & (whole == F.floor(whole)), d.try_cast("int"))
 
 
 def flag_bool(col: str | Column) -> Column:

@@ -17,9 +17,10 @@ def title_case(col: str | Column) -> Column:
     """Upper-case the first letter of each white-space separated word, lower-case the rest.
 
     '-' and '_' do not start a word, so 'kestrel-bay' gives 'Kestrel-bay'.
-    This is Spark's ``initcap``.
+    Spark's ``initcap`` only knows the space, so it gets one word at a time.
     """
-    return F.initcap(as_column(col))
+    words = F.split(as_column(col), r"(?<=\s)")
+    return F.array_join(F.transform(words, F.initcap), "")
 
 
 def is_missing_text(col: str | Column) -> Column:

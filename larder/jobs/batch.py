@@ -134,7 +134,6 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_performance(
         _clean(spark, data_dir, "order_items", ("product_id", "quantity", "line_total")),
         _clean(spark, data_dir, "products", ("category",)),
-        products_bound=export(spark, data_dir, "products"),
     )
 
 
@@ -174,7 +173,6 @@ def enrich_items_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_items(
         _clean(spark, data_dir, "order_items", ("order_id", "product_id", "quantity", "line_total")),
         _clean(spark, data_dir, "products", ("product_name", "category", "unit_price")),
-        products_bound=export(spark, data_dir, "products"),
     )
 
 
@@ -182,7 +180,6 @@ def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_revenue_rank(
         _clean(spark, data_dir, "order_items", ("product_id", "quantity", "line_total")),
         _clean(spark, data_dir, "products", ("product_name", "category")),
-        products_bound=export(spark, data_dir, "products"),
     )
 
 

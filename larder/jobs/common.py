@@ -36,8 +36,16 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_source(spark: SparkSession, data_dir: str) -> LineTableSource:
-    """The landed-line table of a data folder, as a streaming source."""
-    return LineTableSource(spark, data_dir.rstrip("/"), f"{LANDED_EVENTS}.parquet")
+    """The landed-line table of a data folder, as a streaming source.
+
+    A table stored as a folder of part files is streamed from that folder; one
+    that is a single file is picked out of the data folder by its name.
+    """
+    path = table_path(data_dir, LANDED_EVENTS)
+    name = f"{LANDED_EVENTS}.parquet"
+    if any(f.endswith(f"/{name}") for f in landed_lines(spark, data_dir).inputFiles()):
+        return LineTableSource(spark, data_dir.rstrip("/"), name)
+    return LineTableSource(spark, path)
 
 
 def feed_fields(lines: DataFrame, feed: str) -> list[str]:

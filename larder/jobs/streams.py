@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.entities import ALL_ENTITIES
+from larder.functions.columns import named
 from larder.jobs.common import bronze_rows, landed_lines, landing_source
 from larder.operators import quality
 from larder.operators.lineage import new_run_id
@@ -23,7 +24,7 @@ from larder.sources.catalog import register_tables
 from larder.streaming import refresh
 from larder.streaming.bronze import bronze_columns, read_bronze
 from larder.streaming.gold import build_gold, GOLD_TABLES, latest_snapshot, stream_city_revenue
-from larder.streaming.schema import STORE_SCHEMA, SchemaStore, evolve_feed_schema
+from larder.streaming.schema import SchemaStore, evolve_feed_schema
 from larder.streaming.silver import read_silver
 from larder.workspace import Layout, new_layout
 
@@ -35,7 +36,7 @@ BRONZE_LINEAGE = ("_source", "_ingest_ts", "_file_name", "_file_path", "_run_id"
 def _bronze_view(df: DataFrame) -> DataFrame:
     """Data columns in landing order, then lineage, as bronze readers see them."""
     data = [c for c in bronze_columns(df) if c not in BRONZE_LINEAGE]
-    return df.select(*data, *BRONZE_LINEAGE)
+    return df.select(*map(named, data), *BRONZE_LINEAGE)
 
 
 def _run_bronze(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Layout:
@@ -99,9 +100,8 @@ def evolve_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SchemaStore(spark, layout.schema_store("orders"))
     lines = landed_lines(spark, data_dir).filter(F.col("feed") == "orders")
     evolve_feed_schema(store, lines)
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store.path)
     return (
-        stored.filter(F.col("field_name").isNotNull())
+        store.rows().filter(F.col("field_name").isNotNull())
         .groupBy("field_name")
         .agg(F.min("first_landed_at").alias("first_landed_at"))
         .select("field_name", F.lit("string").alias("data_type"), "first_landed_at")
@@ -118,7 +118,7 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-feed fields the bronze schema does not expect, and expected fields that never arrive."""
     lines = landed_lines(spark, data_dir).filter(F.col("feed") == "orders")
     holding = (
-        lines.select("landed_at", F.explode(F.json_object_keys("body")).alias("column_name"))
+        lines.select("landed_at", F.explode(F.array_distinct(F.json_object_keys("body"))).alias("column_name"))
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("lines"), F.min("landed_at").alias("first_landed_at"))
     )
@@ -154,7 +154,7 @@ SILVER_TAIL = ("processing_date",)
 def _silver_view(df: DataFrame, entity: str) -> DataFrame:
     cols = [c for c in bronze_columns(df) if c not in BRONZE_LINEAGE + SILVER_TAIL + ("pickup_ts", "drop_ts")]
     extra = ("pickup_ts", "drop_ts") if entity == "deliveries" else ()
-    return df.select(*cols, *BRONZE_LINEAGE, *extra, *SILVER_TAIL)
+    return df.select(*map(named, cols), *BRONZE_LINEAGE, *extra, *SILVER_TAIL)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

@@ -1,40 +1,13 @@
-"""Joins of the order model, with broadcasts guarded by a measured size bound."""
+"""Joins of the order model. Spark picks broadcasts itself, from measured sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Runs a bounded job: the scan stops once ``max_rows + 1`` rows are seen,
-    so the check stays cheap even when the frame is huge.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None
-) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; else leave Spark to shuffle.
-
-    ``bound_by`` is a frame with at least as many rows as ``df`` (such as
-    the raw table an aggregate or filter was built from). Counting it stops
-    after ``max_rows + 1`` rows of a plain scan, where counting ``df``
-    itself would first have to finish the aggregate.
-    """
-    probe = df if bound_by is None else bound_by
-    return F.broadcast(df) if has_at_most(probe, max_rows) else df
-
-
-def join_items_products(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
+def join_items_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join of order lines to products on product_id; unknown products drop out."""
-    return items.join(broadcast_if_small(products, bound_by=products_bound), "product_id", "inner")
+    return items.join(products, "product_id", "inner")
 
 
 def join_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,16 +18,15 @@ def join_orders_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers.select("customer_id", "name"), "customer_id", "inner")
 
 
-def enrich_items(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
+def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Left join lines to product name, category and list price; unknown products keep NULLs.
 
-    The catalogue is broadcast when it is proven small; a line's hot product
-    then costs nothing extra. Otherwise the join shuffles and adaptive
-    execution splits a skewed product's partition.
+    A small catalogue is broadcast, so a line's hot product costs nothing extra;
+    otherwise adaptive execution splits a skewed product's partition.
     """
     catalogue = products.select("product_id", "product_name", "category", "unit_price")
     lines = items.select("item_id", "order_id", "product_id", "quantity", "line_total")
-    return lines.join(broadcast_if_small(catalogue, bound_by=products_bound), "product_id", "left").select(
+    return lines.join(catalogue, "product_id", "left").select(
         "item_id", "order_id", "product_id", "quantity", "line_total",
         "product_name", "category", "unit_price",
     )

@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from larder.operators.joins import broadcast_if_small
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def rank_within(keys: Sequence[str], metric: str | Column, nulls_last: bool = True) -> Column:
@@ -55,9 +53,6 @@ def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-RANK_OFFSET_ROW_LIMIT = 1_000_000
-
-
 def _local_ranks(group_col: str, metric: str, rank_col: str):
     """mapInPandas function: ranks within each group of one range partition.
 
@@ -66,10 +61,7 @@ def _local_ranks(group_col: str, metric: str, rank_col: str):
     carried from one batch to the next, so a partition of any size is
     ranked in bounded memory.
     """
-    from pyspark import TaskContext
-
     def run(batches):
-        pid = TaskContext.get().partitionId()
         carry_key, carry_val, carry_rank, carry_pos = None, None, 0, 0
         for pdf in batches:
             if pdf.empty:
@@ -96,7 +88,6 @@ def _local_ranks(group_col: str, metric: str, rank_col: str):
             carry_key, carry_val = key.iloc[-1], val.iloc[-1]
             carry_rank, carry_pos = int(rank.iloc[-1]), int(pos.iloc[-1])
             out = pdf.copy()
-            out["_pid"] = pid
             out[rank_col] = rank.values
             yield out
 
@@ -113,8 +104,8 @@ def rank_desc_within(
 
     1. range partitioning on (group, metric) spreads a big group over many
        partitions, keeps equal keys together and orders the partitions;
-    2. the partitioned rows are checkpointed, which fixes the partition of
-       every row even if an executor is lost and work is redone;
+    2. each row carries the number of its partition and is checkpointed, so
+       the number holds however later steps regroup the rows;
     3. each partition ranks its rows locally (Arrow batches, pandas);
     4. per (partition, group) row counts, a table of at most
        partitions + groups rows, give each partition the number of rows of
@@ -124,15 +115,12 @@ def rank_desc_within(
     ranged = (
         df.repartitionByRange(partitions, F.col(group_col).asc_nulls_first(), order)
         .sortWithinPartitions(F.col(group_col).asc_nulls_first(), order)
+        .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    schema = StructType(ranged.schema.fields + [
-        StructField("_pid", IntegerType(), False), StructField(rank_col, LongType(), False),
-    ])
+    schema = StructType(ranged.schema.fields + [StructField(rank_col, LongType(), False)])
     local = ranged.mapInPandas(_local_ranks(group_col, metric, rank_col), schema)
-    # Row counts per checkpointed partition; reading the checkpoint keeps
-    # each row in the partition whose id the local ranking saw.
-    counts = ranged.groupBy(F.spark_partition_id().alias("_pid"), group_col).agg(
+    counts = ranged.groupBy("_pid", group_col).agg(
         F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -142,7 +130,7 @@ def rank_desc_within(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     joined = local.join(
-        broadcast_if_small(offsets, RANK_OFFSET_ROW_LIMIT),
+        offsets,
         on=[F.col("_pid") == F.col("_offset_pid"), F.col(group_col).eqNullSafe(F.col("_offset_group"))],
         how="inner",
     )

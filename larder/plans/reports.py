@@ -21,7 +21,7 @@ from larder.functions import (
     percentage,
 )
 from larder.operators.aggregates import conditional_count
-from larder.operators.joins import broadcast_if_small, join_orders_customers
+from larder.operators.joins import join_orders_customers
 from larder.operators.windows import lag_change, rank_desc_within, rank_within, running_total, top_k_per_group
 
 SLA_MINUTES = 15
@@ -46,21 +46,20 @@ def city_revenue_priced(orders: DataFrame) -> DataFrame:
     return city_revenue(priced).orderBy(F.col("total_revenue").desc(), F.col("city").asc_nulls_last())
 
 
-def product_performance(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
+def product_performance(items: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold and revenue per product category, largest revenue first.
 
     Lines are first summed per product, which turns a product on a tenth of
     all lines into one row per partition before any shuffle; only then are
     the per-product sums joined to the catalogue (inner: unknown or NULL
-    products drop out) and rolled up to categories. ``products_bound`` (the
-    raw catalogue) makes the broadcast size check a short scan.
+    products drop out) and rolled up to categories.
     """
     per_product = items.groupBy("product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.sum(money("line_total")).alias("revenue"),
     )
     catalogue = products.select("product_id", "category")
-    joined = per_product.join(broadcast_if_small(catalogue, bound_by=products_bound), "product_id", "inner")
+    joined = per_product.join(catalogue, "product_id", "inner")
     return (
         joined.groupBy("category")
         .agg(
@@ -275,7 +274,7 @@ def late_order_events(lines: DataFrame, late_days: int = 1) -> DataFrame:
     ).orderBy("landed_month")
 
 
-def product_revenue_rank(items: DataFrame, products: DataFrame, products_bound: DataFrame | None = None) -> DataFrame:
+def product_revenue_rank(items: DataFrame, products: DataFrame) -> DataFrame:
     """Products ranked by revenue within their category, ties sharing a rank.
 
     Lines are summed per product before the join, so the window sees one row
@@ -286,7 +285,7 @@ def product_revenue_rank(items: DataFrame, products: DataFrame, products_bound:
         F.sum(money("line_total")).alias("revenue"),
     )
     catalogue = products.select("product_id", "product_name", "category")
-    joined = per_product.join(broadcast_if_small(catalogue, bound_by=products_bound), "product_id", "inner")
+    joined = per_product.join(catalogue, "product_id", "inner")
     ranked = joined.select(
         "category", "product_id", "product_name", "units_sold",
         F.col("revenue").cast("double").alias("revenue"),

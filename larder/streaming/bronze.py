@@ -45,8 +45,6 @@ from larder.workspace import Layout, ensure_table
 
 UNKNOWN_FIELD_ERROR = "LANDED_LINE_HAS_UNKNOWN_FIELD"
 LANDED_AT = "_landed_at"
-# Restarts allowed for schema widening within one run.
-MAX_SCHEMA_RESTARTS = 5
 
 
 def is_json_object(body: Column) -> Column:
@@ -149,8 +147,8 @@ def ingest_feed(
     store = SchemaStore(spark, layout.schema_store(feed))
     declared = declared_feed_fields(feed)
 
-    def widened() -> list[str]:
-        fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines()))
+    def widened(everything: bool = False) -> list[str]:
+        fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines(), everything))
         if not evolve:
             enforce_schema_names(fields, declared)
         ensure_table(spark, layout.bronze(feed), bronze_schema(fields), ("ingest_date",))
@@ -182,10 +180,12 @@ def ingest_feed(
             query.awaitTermination()
             return IngestResult(feed, tuple(fields), restarts)
         except StreamingQueryException as exc:
-            if UNKNOWN_FIELD_ERROR not in str(exc) or restarts >= MAX_SCHEMA_RESTARTS:
+            if UNKNOWN_FIELD_ERROR not in str(exc):
+                raise
+            known, fields = fields, widened(everything=True)
+            if fields == known:
                 raise
             restarts += 1
-            fields = widened()
 
 
 def ingest_feeds(

@@ -14,16 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.entities import REPLACED_EVENT_FIELDS
-from larder.workspace import ensure_table
-
-# Upper bound on the fields of one feed; a feed past it is malformed, and the
-# bound keeps the field list small enough to hold on the driver.
-MAX_FIELDS = 10_000
 
 # Field rows (kind 'field') and scan rows (kind 'scan'), partitioned by kind.
 STORE_SCHEMA = "field_name string, first_landed_at timestamp, position int, seq bigint, kind string"
@@ -70,9 +66,14 @@ class SchemaStore:
         self.spark = spark
         self.path = path
 
-    def _stored(self) -> DataFrame:
-        ensure_table(self.spark, self.path, STORE_SCHEMA, ("kind",))
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+    def rows(self) -> DataFrame:
+        """The stored rows; none when nothing was stored yet. Reading writes nothing."""
+        try:
+            return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], STORE_SCHEMA)
 
     def load(self) -> tuple[list[FeedField], datetime | None]:
         """The carried fields in first-landed order, and the scan high-water mark.
@@ -80,20 +81,14 @@ class SchemaStore:
         One small aggregate: a row per field, plus one row (no name) whose
         latest time is the high-water mark.
         """
-        merged = self._stored().groupBy("field_name").agg(
+        merged = self.rows().groupBy("field_name").agg(
             F.min("first_landed_at").alias("first_landed_at"),
             F.max("first_landed_at").alias("last_scan"),
             F.min("position").alias("position"),
             F.min("seq").alias("seq"),
         )
-        rows = (
-            merged.orderBy(F.col("seq").asc_nulls_first(), "first_landed_at", "position", "field_name")
-            .limit(MAX_FIELDS + 2)
-            .collect()
-        )
+        rows = merged.orderBy(F.col("seq").asc_nulls_first(), "first_landed_at", "position", "field_name").collect()
         fields = [r for r in rows if r["field_name"] is not None]
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"feed schema at {self.path} has more than {MAX_FIELDS} fields")
         mark = next((r["last_scan"] for r in rows if r["field_name"] is None), None)
         return [FeedField(r["field_name"], r["first_landed_at"], r["position"]) for r in fields], mark
 
@@ -111,15 +106,18 @@ class SchemaStore:
             )
 
 
-def evolve_feed_schema(store: SchemaStore, lines: DataFrame) -> list[FeedField]:
+def evolve_feed_schema(store: SchemaStore, lines: DataFrame, everything: bool = False) -> list[FeedField]:
     """Widen the carried schema with the fields of lines landed since the last scan.
 
+    With ``everything``, all lines are inspected: a file can arrive later than
+    its landing time says, and its fields may then be new or older than known.
+
     Returns every field carried so far, in first-landed order. Lines that
     landed at the high-water mark itself are inspected again, so a file that
     landed in the same instant as the last scan is not missed.
     """
     known, mark = store.load()
-    recent = lines if mark is None else lines.filter(F.col("landed_at") >= F.lit(mark))
+    recent = lines if mark is None or everything else lines.filter(F.col("landed_at") >= F.lit(mark))
     # One aggregate gives both the fields and how far the lines were read:
     # every line takes part (lines that are no JSON object under no name).
     per_field = (
@@ -131,22 +129,14 @@ def evolve_feed_schema(store: SchemaStore, lines: DataFrame) -> list[FeedField]:
             F.min("position").alias("position"),
         )
     )
-    rows = (
-        per_field.orderBy(F.col("first_landed_at").asc_nulls_last(), "position", "field_name")
-        .limit(MAX_FIELDS + 2)
-        .collect()
-    )
+    rows = per_field.orderBy(F.col("first_landed_at").asc_nulls_last(), "position", "field_name").collect()
     seen = [r for r in rows if r["field_name"] is not None]
-    if len(seen) > MAX_FIELDS:
-        raise ValueError(f"feed carries more than {MAX_FIELDS} fields")
     through = max((r["last_landed_at"] for r in rows if r["last_landed_at"] is not None), default=None)
-    names = {f.name for f in known}
-    fresh = [
-        FeedField(r["field_name"], r["first_landed_at"], r["position"])
-        for r in seen
-        if r["field_name"] not in names
-    ]
-    store.add(fresh, through, seq_start=len(known) + 1)
+    since = {f.name: f.first_landed_at for f in known}
+    found = [FeedField(r["field_name"], r["first_landed_at"], r["position"]) for r in seen]
+    fresh = [f for f in found if f.name not in since]
+    earlier = [f for f in found if f.name in since and f.first_landed_at < since[f.name]]
+    store.add(fresh + earlier, through, seq_start=len(known) + 1)
     return known + fresh
 
 

@@ -14,9 +14,8 @@ all runs, and the version that landed first wins. Each micro-batch:
 
 The keys already in silver are the dedup state. It lives in the silver table
 itself, so it survives restarts, and a batch replayed after a failure finds
-its keys already present and appends nothing again. When the batch's keys
-are few (checked by a bounded count) they are broadcast and matched against
-silver's key column without shuffling it; otherwise both sides shuffle.
+its keys already present and appends nothing again. The lookup reads only
+silver's key column, and Spark picks the join from the measured sizes.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.entities import BY_NAME
-from larder.operators.joins import has_at_most
+from larder.functions.columns import named
 from larder.operators.lineage import stamp_processing_date
 from larder.plans.cleaning import (
     purge_invalid_orders,
@@ -42,9 +41,6 @@ from larder.operators.filters import drop_null_keys
 from larder.streaming.bronze import LANDED_AT, bronze_schema, carried_fields
 from larder.workspace import Layout, ensure_table
 
-# Batches with at most this many distinct keys look up silver through a broadcast.
-BROADCAST_KEY_LIMIT = 5_000_000
-
 TYPERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "orders": lambda df: type_orders(purge_invalid_orders(df)),
     "customers": lambda df: type_customers(drop_null_keys(df, "customer_id")),
@@ -62,12 +58,12 @@ def clean_bronze(df: DataFrame, entity: str) -> DataFrame:
 def earliest_per_key(df: DataFrame, key: str, order_col: str = LANDED_AT) -> DataFrame:
     """One row per key: the one with the smallest ``order_col`` (ties: any one)."""
     cols = [c for c in df.columns if c != key]
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col))
+    first = F.min_by(F.struct(*map(named, cols)), F.col(order_col))
     return (
         df.groupBy(key)
         .agg(first.alias("_row"))
         .select(key, *[F.col("_row").getField(c).alias(c) for c in cols])
-        .select(*df.columns)
+        .select(*map(named, df.columns))
     )
 
 
@@ -75,10 +71,6 @@ def new_keys_only(spark: SparkSession, batch: DataFrame, silver_path: str, key:
     """Rows of ``batch`` whose key silver does not hold yet."""
     ensure_table(spark, silver_path, f"`{key}` string, processing_date date", ("processing_date",))
     existing = spark.read.schema(f"`{key}` string").parquet(silver_path)
-    batch_keys = batch.select(key)
-    if has_at_most(batch_keys, BROADCAST_KEY_LIMIT):
-        present = existing.join(F.broadcast(batch_keys), key, "left_semi").distinct()
-        return batch.join(F.broadcast(present), key, "left_anti")
     return batch.join(existing, key, "left_anti")
 
 
