@@ -80,12 +80,17 @@ def _ids(planes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.array([len(x) for x in own], np.int64)
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of few documents, which bounds the memory that coding takes."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def count_ids(tokens: DataFrame) -> DataFrame:
     """How often each id occurs in the whole table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _small(batches):
             found = np.bincount(_ids(batch.column(0))[0])
             if len(found) > len(total):
                 found[: len(total)] += total
@@ -117,7 +122,7 @@ def write_files(tokens: DataFrame, by_rank: np.ndarray, folder: str, files: int)
         name, written = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.frv", 0
         with store.open_output_stream(f"{base}/{name}") as out:
             out.write(struct.pack(HEAD, MAGIC, len(table) // 4) + table)
-            for batch in batches:
+            for batch in _small(batches):
                 ids, counts = _ids(batch.column(1))
                 control, data = encode_ranks(ranks[ids], counts)
                 out.write(struct.pack(BLOCK, len(counts), len(control), len(data)))
