@@ -214,6 +214,30 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(_exports(spark, data_dir))
 
 
+#: Child table, key column (named alike in both tables) and parent table.
+EXPORT_LINKS = (
+    ("raw_orders", "customer_id", "raw_customers"),
+    ("raw_order_items", "order_id", "raw_orders"),
+    ("raw_order_items", "product_id", "raw_products"),
+    ("raw_deliveries", "order_id", "raw_orders"),
+)
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link between exports, the rows that point to nothing."""
+    tables = {name: df for name, (df, _) in _exports(spark, data_dir).items()}
+    parts = [
+        quality.foreign_key_check(tables[child], tables[parent], key).select(
+            F.lit(child).alias("child_table"), F.lit(key).alias("key_column"), F.lit(parent).alias("parent_table"), "*"
+        )
+        for child, key, parent in EXPORT_LINKS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [quality.profile_table(df, name, key) for name, (df, key) in _exports(spark, data_dir).items()]
     out = parts[0]

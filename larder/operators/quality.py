@@ -201,3 +201,21 @@ def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def foreign_key_check(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Rows of ``child`` whose ``key`` is NULL or not found in ``parent``, in one row.
+
+    Child rows are counted per key before the join, so a key that many rows carry
+    reaches it once. Keys compare exactly; empty tables give zeros.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    known = parent.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("known", F.lit(True))
+    orphan = F.col(key).isNotNull() & F.col("known").isNull()
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0).cast("long"))
+    return per_key.join(known, key, "left").agg(
+        total(F.col("n")).alias("row_count"),
+        total(F.when(F.col(key).isNull(), F.col("n"))).alias("null_rows"),
+        total(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )

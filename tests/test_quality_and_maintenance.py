@@ -94,3 +94,10 @@ def test_schema_enforcement(spark):
     with pytest.raises(maintenance.SchemaMismatch):
         maintenance.enforce_schema(df, ["k"])
     assert maintenance.enforce_schema(df, ["k"], allow_evolution=True) is df
+
+
+def test_foreign_key_check_counts_unknown_and_null_keys(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("A",), ("",), ("x",), ("x",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert tuple(quality.foreign_key_check(child, parent, "k").first()) == (7, 1, 4, 3)
+    assert tuple(quality.foreign_key_check(child.where("false"), parent, "k").first()) == (0, 0, 0, 0)
