@@ -238,6 +238,14 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def delivery_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to look into: refunds due, missing deliveries and stale statuses."""
+    orders, updates, deliveries = (
+        spark.read.parquet(table_path(data_dir, t)) for t in ("raw_orders", "order_updates", "raw_deliveries")
+    )
+    return quality.delivery_status_conflicts(orders, updates, deliveries)
+
+
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [quality.profile_table(df, name, key) for name, (df, key) in _exports(spark, data_dir).items()]
     out = parts[0]

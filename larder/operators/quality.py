@@ -219,3 +219,23 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, key: str) -> DataFram
         total(F.when(orphan, F.col("n"))).alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
     )
+
+
+def delivery_status_conflicts(orders: DataFrame, updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Orders whose status contradicts their delivery records, one row per order and problem.
+
+    An order in ``updates`` has the status given there, even a NULL one; any other has
+    those of its rows in ``orders``. Exact copies of a delivery count once. Statuses
+    compare without case and outer spaces.
+    """
+    columns = ["order_id", F.lower(F.trim("status")).alias("status")]
+    corrected = updates.where("order_id IS NOT NULL").select(*columns)
+    others = orders.where("order_id IS NOT NULL").select(*columns).join(corrected, "order_id", "left_anti")
+    stated = corrected.unionByName(others).where(F.col("status").isin("cancelled", "pending", "delivered")).distinct()
+    delivered = deliveries.where("order_id IS NOT NULL").distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    found = stated.join(delivered, "order_id", "left").withColumn("deliveries", F.coalesce("deliveries", F.lit(0).cast("long")))
+    problem = (
+        F.when((F.col("status") == "delivered") & (F.col("deliveries") == 0), "delivered_without_record")
+        .when((F.col("status") != "delivered") & (F.col("deliveries") > 0), F.concat("status", F.lit("_but_delivered")))
+    )
+    return found.select("order_id", problem.alias("problem"), "deliveries").where("problem IS NOT NULL")

@@ -101,3 +101,17 @@ def test_foreign_key_check_counts_unknown_and_null_keys(spark):
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     assert tuple(quality.foreign_key_check(child, parent, "k").first()) == (7, 1, 4, 3)
     assert tuple(quality.foreign_key_check(child.where("false"), parent, "k").first()) == (0, 0, 0, 0)
+
+
+def test_delivery_status_conflicts(spark):
+    orders = [("a", " Cancelled "), ("a", " Cancelled "), ("b", "pending"), ("c", "delivered"), ("d", "cancelled"), ("e", "delivered"), ("", "DELIVERED"), (None, "delivered"), ("f", None)]
+    updates = [("d", None), ("e", "pending"), ("new", "delivered")]
+    deliveries = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "3"), ("d", "4"), ("e", "5"), ("f", "6"), (None, "7")]
+    status = "order_id string, status string"
+    found = quality.delivery_status_conflicts(
+        spark.createDataFrame(orders, status), spark.createDataFrame(updates, status), spark.createDataFrame(deliveries, "order_id string, delivery_id string")
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("", "delivered_without_record", 0), ("a", "cancelled_but_delivered", 2), ("b", "pending_but_delivered", 1),
+        ("c", "delivered_without_record", 0), ("e", "pending_but_delivered", 1), ("new", "delivered_without_record", 0),
+    ]
