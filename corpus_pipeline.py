@@ -30,9 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that match earlier ones; one with nothing else in it goes."""
+    """Documents without lines that match earlier ones; one with only white space left goes."""
     changed = remove_repeated_lines(docs, work_folder(spark, "lines"))
-    return _recounted(changed.where("text != ''"))
+    return _recounted(changed.where(F.col("text").rlike(r"(?U)\S")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,15 +105,15 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     """``docs``, all rows and columns, with ``text`` rid of the lines that match earlier ones.
 
-    Lines of fewer than five words are no evidence of copying: they stay, unless all
-    longer lines of their document go, which leaves the text empty. A null text stays
-    null. Rows with the same ``doc_id`` count as one document, and without a
-    ``doc_id`` a text stays as it is. ``work`` is a new shared folder.
+    Lines of fewer than five words are no evidence of copying: they stay. A text of
+    which every line goes is left empty. A null text stays null. Rows with the same
+    ``doc_id`` count as one document, and without a ``doc_id`` a text stays as it is.
+    ``work`` is a new shared folder.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     gone = repeated_lines(texts, work, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
     joined = rows.join(gone, rows["key"] == gone["doc_id"], "left").select("row", "gone")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).when(F.exists(kept, _has_words), F.array_join(kept, "\n")).otherwise("")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -76,13 +76,22 @@ def test_repeated_lines_match_brute_force(docs, scratch):
             kept.append(not (counts and any(similar(own, s) for s in seen)))
             seen += [own] if counts else []
         left = "\n".join(line for line, k in zip(lines, kept) if k)
-        expected[i] = text if all(kept) else left if any(k and c for k, c in zip(kept, long)) else ""
+        expected[i] = text if all(kept) else left
     cleaned = remove_repeated_lines(docs, f"{scratch}/a")
     assert cleaned.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == expected
     assert remove_repeated_lines(nothing(docs), f"{scratch}/b").count() == 0
 
 
+def test_lines_beside_a_repeated_one_stay(spark, scratch):
+    notice = "this file may be used under the terms of the licence"  # made up for the test, like the texts below
+    texts = [f"{notice}\nx = 1", f"{notice}\ndef area(r):\n    return r * r", f"{notice}\n春の海\nひねもすのたり", f"{notice}\n \u3000"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {0: texts[0], 1: "def area(r):\n    return r * r", 2: "春の海\nひねもすのたり", 3: " \u3000"}
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs, f"{scratch}/a").collect()} == left
+    assert {r["doc_id"] for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_packing_places_every_id_once(docs, scratch):
     tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
