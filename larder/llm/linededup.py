@@ -1,6 +1,7 @@
 """Removal of lines that repeat earlier lines of the corpus, exactly or nearly, in DataFrame operations only.
 
-A line's tokens are its five-word shingles. Two lines match when their token sets
+A line's tokens are its five-word shingles; a line of fewer words, or in a script
+without spaces, has its whole word sequence as its one token. Two lines match when their token sets
 have a Jaccard similarity of at least ``percent``. The join that finds matches orders
 the tokens of each line by rarity: similar lines share one of their first tokens
 (prefix filter), have similar sizes (length filter), and enough tokens left after the
@@ -15,28 +16,31 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored
 
 WORDS = 5
+#: Lines of fewer characters, white space aside, are brackets, rules, list marks or a "Yes.": repeats of them are no copies.
+SHORTEST = 5
 #: Rarity is the count of tokens in so many buckets of their hashes.
 COUNT_BUCKETS = 1 << 14
 _BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
-def _has_words(line: Column) -> Column:
-    """Whether a line has at least ``WORDS`` words."""
-    return line.rlike(f"^{_BLANK}*({_WORD}+{_BLANK}+){{{WORDS - 1}}}{_WORD}")
+def _long_enough(line: Column) -> Column:
+    """Whether a line has at least ``SHORTEST`` characters, white space aside."""
+    return line.rlike(f"({_WORD}{_BLANK}*){{{SHORTEST}}}")
 
 
 def line_tokens(line: Column) -> Column:
-    """Hashes of the distinct shingles of a line with at least ``WORDS`` words."""
+    """Hashes of the distinct shingles of a line, or of all its words if they are fewer than ``WORDS``."""
     words = F.split(F.regexp_replace(F.lower(line), f"^{_BLANK}+|{_BLANK}+$", ""), f"{_BLANK}+")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = lambda h: F.slice(h, 1, F.greatest(F.size(h) - (WORDS - 1), F.lit(0)))
+    starts = lambda h: F.slice(h, 1, F.greatest(F.size(h) - (WORDS - 1), F.lit(1)))
+    # Past the last word, get gives null, which the hash leaves out.
     shingles = lambda h: F.transform(starts(h), lambda w, i: F.xxhash64(w, *(F.get(h, i + k) for k in range(1, WORDS))))
     return F.array_distinct(F.transform(F.array(hashes), shingles)[0])  # an array of one, so that the hashes are computed once
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row per line of at least ``WORDS`` words: where it is and its tokens."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(_has_words(F.col("line")))
+    """A row per line of at least ``SHORTEST`` characters: where it is and its tokens."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(_long_enough(F.col("line")))
     return lines.select("doc_id", "line_no", line_tokens(F.col("line")).alias("tokens"))
 
 
@@ -58,15 +62,16 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     lines = _lines(docs)
     ordered = _rarest_first(lines)
     size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1)
+    alone = size * 100 < (size + 1) * percent  # so small a set is similar only to its equals, which need no index
+    prefix = F.slice("tokens", 1, F.when(alone, 0).otherwise(size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1))
     lines = lines.select("doc_id", "line_no", ordered.alias("tokens"))
     known = stored(lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("line"), size.alias("n"), prefix.alias("first")), f"{work}/lines")
 
     entries = known.select("line", "n", F.posexplode("first").alias("place", "token"))
     spread = entries.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     spread = stored(spread, f"{work}/shared-tokens").where("low < high")
-    origin = known.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("origin"))
-    shared = entries.join(spread.select("token"), "token").distinct().join(origin, "line")
+    origin = known.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("origin"), F.count("*").alias("copies"))
+    shared = entries.join(spread.select("token"), "token").distinct().join(origin.drop("copies"), "line")
     shared = stored(shared, f"{work}/entries")
 
     places = shared.select("line", "origin").distinct()
@@ -97,7 +102,8 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     rest = matched(left.join(side("b", columns), "token").where(later), "rest")
 
     similar = led.union(rest).withColumn("similar", F.lit(True))
-    judged = known.select("doc_id", "line_no", "line").join(origin, "line").join(similar, "line", "left")
+    matching = stored(origin.join(similar, "line", "left").where("copies > 1 OR similar"), f"{work}/matching")  # stored, so that the join can split a common line
+    judged = known.select("doc_id", "line_no", "line").join(matching, "line")
     first = (F.col("origin.doc_id") == F.col("doc_id")) & (F.col("origin.line_no") == F.col("line_no"))
     return judged.where(~first | F.col("similar")).select("doc_id", "line_no")
 
@@ -105,10 +111,10 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     """``docs``, all rows and columns, with ``text`` rid of the lines that match earlier ones.
 
-    Lines of fewer than five words are no evidence of copying: they stay. A text of
-    which every line goes is left empty. A null text stays null. Rows with the same
-    ``doc_id`` count as one document, and without a ``doc_id`` a text stays as it is.
-    ``work`` is a new shared folder.
+    Lines of fewer than ``SHORTEST`` characters are no evidence of copying: they stay.
+    A text of which every line goes is left empty. A null text stays null. Rows with
+    the same ``doc_id`` count as one document, and without a ``doc_id`` a text stays
+    as it is. ``work`` is a new shared folder.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     gone = repeated_lines(texts, work, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))

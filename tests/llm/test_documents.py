@@ -69,7 +69,7 @@ def test_repeated_lines_match_brute_force(docs, scratch):
     seen, expected = [], {}
     for i, text in enumerate(TEXTS):
         lines = (text or "").split("\n")
-        long = [len(words(line)) >= 5 for line in lines]
+        long = [len("".join(words(line))) >= 5 for line in lines]
         kept = []
         for line, counts in zip(lines, long):
             own = shingles(line)
@@ -92,6 +92,13 @@ def test_lines_beside_a_repeated_one_stay(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()} == {0, 1, 2}
 
 
+def test_repeated_lines_of_few_words_go(spark, scratch):
+    shared = ["All rights reserved.", "吾輩は猫である。名前はまだ無い。", "}", "Read more"]
+    docs = spark.createDataFrame([(0, "\n".join(shared)), (1, "\n".join([*shared, "Read on", "名前はまだ無い。"])), (2, "all  rights RESERVED.")], "doc_id long, text string")
+    left = {0: "\n".join(shared), 1: "}\nRead on\n名前はまだ無い。", 2: ""}
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs, f"{scratch}/a").collect()} == left
+
+
 def test_packing_places_every_id_once(docs, scratch):
     tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
