@@ -3,9 +3,9 @@
 Two sets that are similar enough share a token among the first few of each, under
 any order of tokens that all documents follow. Rare tokens come first, by counts over
 the whole corpus. The first order finds candidates through an index of these
-prefixes, and the number of tokens that two prefixes share bounds their similarity;
-another order, which breaks ties differently, must also give a shared token before
-two sets are compared.
+prefixes, and the number of tokens that two prefixes share bounds their similarity.
+Another order, by hash within coarse levels of the counts, gives other prefixes and so a
+second bound, which a pair must pass before its whole sets are compared.
 
 Groups of near copies would give a pair for every two members. So each document is
 first compared with one leader. Only candidates that this leaves in different groups
@@ -31,7 +31,7 @@ COUNT_BITS = 18
 _COUNT_ROWS = 16
 #: Index entries that one task receives, about.
 BIN_ENTRIES = 1 << 21
-_SALTS = (np.uint64(0), np.uint64(0xA24BAED4963EE407))
+_SALT = np.uint64(0xA24BAED4963EE407)
 
 
 def prefix_size(n: int, percent: int) -> int:
@@ -40,9 +40,13 @@ def prefix_size(n: int, percent: int) -> int:
 
 
 def first_tokens(tokens: np.ndarray, counts: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The prefix of a set under one of the global orders."""
+    """The prefix of a set under one of the global orders: 0 by count, 1 by hash within powers of two of the count."""
     keep = prefix_size(len(tokens), percent)
-    ranks = counts[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(32) | mix(tokens ^ _SALTS[order]) >> np.uint64(32)
+    count = counts[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    if order == 0:
+        ranks = count << np.uint64(32) | mix(tokens) >> np.uint64(32)
+    else:
+        ranks = np.log2(np.maximum(count, 1)).astype(np.uint64) << np.uint64(58) | mix(tokens ^ _SALT) >> np.uint64(6)
     return tokens[np.argpartition(ranks, keep - 1)[:keep]] if keep < len(tokens) else tokens
 
 
@@ -144,18 +148,22 @@ def likely_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share a prefix token under the second order too and whose whole sets are similar."""
-    side = lambda name: sets.toDF(name, f"{name}_tokens", f"{name}_first")
+    """The pairs whose whole sets are similar; only those that may be, by their prefixes under the second order, fetch them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = lambda name: [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(name)]
-            common = lambda x, y: len(np.intersect1d(x, y, assume_unique=True))
-            rows = zip(read("a_tokens"), read("b_tokens"), read("a_first"), read("b_first"))
-            kept = [common(p, q) > 0 and common(x, y) * (100 + percent) >= (len(x) + len(y)) * percent for x, y, p, q in rows]
+            most = lambda x, y, m, n: len(np.intersect1d(x, y, assume_unique=True)) + max(m - len(x), n - len(y))
+            rows = zip(read("a_some"), read("b_some"), batch.column("a_n").to_pylist(), batch.column("b_n").to_pylist())
+            kept = [most(x, y, m, n) * (100 + percent) >= (m + n) * percent for x, y, m, n in rows]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    pairs = pairs.select("a", "b")
+    for some in ("first", "tokens"):
+        for name in "ab":
+            pairs = pairs.join(sets.select("node", "n", some).toDF(name, f"{name}_n", f"{name}_some"), name)
+        pairs = pairs.mapInArrow(run, "a long, b long")
+    return pairs
 
 
 def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -182,13 +190,13 @@ def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = W
         for batch in batches:
             found = shingle_sets(batch.column("text").to_pylist(), words)
             other = [np.sort(first_tokens(s, shared.value, percent, 1)).tobytes() for s in found]
-            yield _batch({"node": batch.column("node"), "tokens": pa.array([s.tobytes() for s in found], pa.binary()), "first": pa.array(other, pa.binary())})
+            yield _batch({"node": batch.column("node"), "n": pa.array(map(len, found), pa.int64()), "tokens": pa.array([s.tobytes() for s in found], pa.binary()), "first": pa.array(other, pa.binary())})
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{work}/{name}-pairs")
         needed = chosen.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
         sets = docs.join(stored(needed.select("node", "doc_id"), f"{work}/{name}-needed"), "doc_id").select("node", "text")
-        sets = stored(sets.mapInArrow(sets_of, "node long, tokens binary, first binary"), f"{work}/{name}-sets")
+        sets = stored(sets.mapInArrow(sets_of, "node long, n long, tokens binary, first binary"), f"{work}/{name}-sets")
         return stored(similar_pairs(pairs, sets, percent), f"{work}/{name}")
 
     # The text that others were copied from shares its tokens with most of them, so it leads best.

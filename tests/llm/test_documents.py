@@ -16,7 +16,7 @@ from larder.llm.linededup import remove_repeated_lines
 from larder.llm.packing import pack_documents, plan_patterns
 from larder.llm.personal import find_patterns, find_personal_data
 from larder.llm.queries import tokenizer_file
-from larder.llm.shinglejoin import shingle_groups
+from larder.llm.shinglejoin import COUNT_BITS, first_tokens, shingle_groups
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
 from tokenizers import Tokenizer
 
@@ -65,6 +65,15 @@ def test_shingle_groups_match_brute_force(docs, scratch):
     assert shingle_groups(nothing(docs), f"{scratch}/b").count() == 0
 
 
+def test_token_orders_differ_where_all_counts_do():
+    random = np.random.default_rng(0)
+    counts = (random.permutation(1 << COUNT_BITS) + (1 << 20)).astype(np.uint64)
+    tokens = random.integers(0, 1 << 64, 1000, np.uint64)
+    by_count, by_hash = (first_tokens(tokens, counts, 80, order) for order in (0, 1))
+    assert len(by_count) == len(by_hash) == 201
+    assert len(np.intersect1d(by_count, by_hash)) < 100
+
+
 def test_repeated_lines_match_brute_force(docs, scratch):
     seen, expected = [], {}
     for i, text in enumerate(TEXTS):
