@@ -12,12 +12,15 @@ from larder.llm.common import read_table, work_folder
 from larder.llm.language import fit, identify
 from larder.llm.linededup import remove_repeated_lines
 from larder.llm.metricjoin import near_vectors
+from larder.llm.mixing import mix_sources
 from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents
 from larder.llm.personal import KINDS, find_personal_data
+from larder.llm.search import search
 from larder.llm.shinglejoin import shingle_groups
 from larder.llm.tokenfiles import read_files, write_token_files
 from larder.llm.warc import archive_pages, read_archives
+from larder.llm.whitening import whiten_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -92,3 +95,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier lines of the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), work_folder(spark, "lines"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return search(docs, items, work_folder(spark, "search"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 components of most variance, each scaled to variance 1."""
+    rows = whiten_vectors(read_table(spark, data_dir, "embeddings"), work_folder(spark, "whitening"))
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"), work_folder(spark, "mix"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
