@@ -16,11 +16,12 @@ from larder.jobs.common import bronze_rows, bronze_rows_with_landing, export, ta
 from larder.operators import maintenance, quality
 from larder.operators.aggregates import table_row_counts as count_tables
 from larder.operators.joins import enrich_items
-from larder.plans import cleaning, reports
+from larder.plans import baskets, cleaning, reports
 from larder.sources.batch_load import load_all, load_entity, load_report
 from larder.functions.json import json_field
 from larder.sources.events import DEFAULT_PARTITION_KEY, encode_events, write_event_lines
 from larder.sources.notices import landing_file_audit as audit_notices
+from larder.sources.sinks import materialize_table
 from larder.workspace import new_layout
 
 # ---------------------------------------------------------------- loads
@@ -195,6 +196,17 @@ def delivery_agent_performance(spark: SparkSession, data_dir: str, minutes: int
     )
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products with their common baskets, as the table ``gold.products_bought_together``."""
+    layout = new_layout(spark)
+    counted = layout.scratch("product_pairs")
+    lines = export(spark, data_dir, "order_items")
+    counts = baskets.pair_counts(baskets.basket_chunks(lines))
+    counts.write.parquet(counted)
+    pairs = baskets.products_bought_together(spark.read.schema(counts.schema).parquet(counted))
+    return materialize_table(pairs, "gold", "products_bought_together", layout.gold("products_bought_together"))
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -11,6 +11,12 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` unless it is there; an existing one keeps its location."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+
+
 def register_tables(
     spark: SparkSession, database: str, tables: Mapping[str, str], database_location: str | None = None
 ) -> DataFrame:
@@ -19,8 +25,7 @@ def register_tables(
     Tables are external: dropping one leaves its files in place. Partition
     folders (``name=value``) are discovered when the table is registered.
     """
-    where = f" LOCATION '{database_location}'" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+    create_database(spark, database, database_location)
     for name, path in tables.items():
         full = f"{_quote(database)}.{_quote(name)}"
         spark.sql(f"DROP TABLE IF EXISTS {full}")

@@ -42,13 +42,3 @@ def csv_scan_strings(spark: SparkSession, path: str, entity: Entity, missing_ok:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], entity.text_schema)
         raise
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name."""
-    return spark.read.table(name)
-
-
-def path_scan(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """A stored Parquet table by location; ``merge_schema`` reads files of widened schemas."""
-    return spark.read.option("mergeSchema", merge_schema).parquet(path)

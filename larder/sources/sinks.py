@@ -1,30 +1,23 @@
-"""Writing tables."""
+"""Result tables of the session catalog, written and read by name."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from larder.sources.catalog import create_database
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet dataset with the frame's rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def materialize_table(df: DataFrame, database: str, name: str, path: str) -> DataFrame:
+    """Create or replace the named table from a query's result, and read it back by name.
 
+    The rows are stored under ``path``, a new folder, so replacing a table leaves the
+    files of its earlier version to readers that still use them.
+    """
+    create_database(df.sparkSession, database, f"{path}-database")
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
+    return table_scan(df.sparkSession, database, name)
 
-def parquet_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
 
-
-def materialize_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Create or replace a catalog table from a query's result."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+def table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A catalog table by name."""
+    return spark.read.table(f"{database}.{name}")
