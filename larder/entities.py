@@ -110,6 +110,9 @@ REPLACED_EVENT_FIELDS = ("ingest_date",)
 # The four lineage columns every bronze table must carry.
 LINEAGE_COLUMNS = ("_source", "_ingest_ts", "_file_name", "_run_id")
 
+# All columns a bronze row has beside its data.
+BRONZE_STAMPS = ("_source", "_ingest_ts", "_file_name", "_file_path", "_run_id", "_landed_at", "ingest_date")
+
 
 def declared_feed_fields(feed: str) -> list[str]:
     """The fields a feed is known to carry, in the order bronze lays them out."""

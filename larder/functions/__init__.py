@@ -1,7 +1,7 @@
 """Scalar expressions: lenient parsers, text normalisers, dates, money and JSON."""
 
 from larder.functions.dates import event_time_text, month_label, month_start
-from larder.functions.json import json_field, object_keys, row_to_json
+from larder.functions.json import json_field, row_to_json, select_text_fields
 from larder.functions.money import money, money_avg, money_sum, percentage
 from larder.functions.parsing import (
     date_text,
@@ -36,9 +36,9 @@ __all__ = [
     "month_label",
     "month_start",
     "number_text",
-    "object_keys",
     "percentage",
     "row_to_json",
+    "select_text_fields",
     "text_to_date",
     "title_case",
 ]

@@ -11,6 +11,7 @@ the last run are added to the feed's carried schema; the query then reads
 every field of that schema. If a line with a still unknown field arrives
 while the query runs, the batch fails before it commits, and the run widens
 the schema and restarts from the same offsets, so no value is dropped.
+Fields whose names differ only in case get a column each.
 Files written under an older schema simply lack the new columns, which read
 as NULL: readers take the table's schema from the carried fields.
 
@@ -32,14 +33,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from larder.entities import declared_feed_fields
+from larder.functions.json import select_text_fields
 from larder.operators.lineage import add_lineage
 from larder.operators.maintenance import SchemaMismatch
 from larder.streaming.schema import (
     SchemaStore,
     bronze_fields,
+    column_names,
     evolve_feed_schema,
     object_keys,
-    text_struct,
 )
 from larder.workspace import Layout, ensure_table
 
@@ -63,7 +65,7 @@ def parse_feed_lines(
 ) -> DataFrame:
     """Bronze rows of one feed from landed lines (batch or stream).
 
-    ``fields`` are the data columns, all read as text. With
+    ``fields`` become the data columns, all text as sent. With
     ``guard_unknown`` a line carrying a field outside ``fields`` (other than
     the replaced ``ingest_date``) fails the query instead of losing that
     field's value.
@@ -77,12 +79,7 @@ def parse_feed_lines(
             F.when(F.size(unknown) > 0, F.raise_error(F.concat(F.lit(UNKNOWN_FIELD_ERROR + ": "), F.array_join(unknown, ","))))
             .otherwise(F.lit(True))
         )
-    parsed = feed_lines.select(
-        F.from_json(body, text_struct(fields)).alias("e"),
-        F.col("event_file"),
-        F.col("landed_at"),
-    )
-    data = parsed.select(*[F.col("e").getField(n).alias(n) for n in fields], "event_file", "landed_at")
+    data = select_text_fields(feed_lines, "body", column_names(fields), ["event_file", "landed_at"])
     with_lineage = add_lineage(
         data, source=source, entity=feed, run_id=run_id, file_path=F.col("event_file")
     )
@@ -92,7 +89,7 @@ def parse_feed_lines(
 def bronze_schema(fields: Sequence[str]) -> StructType:
     """Schema of a bronze table: text data fields, lineage, landing time, ingest date."""
     return StructType(
-        [StructField(n, StringType(), True) for n in fields]
+        [StructField(n, StringType(), True) for n in column_names(fields)]
         + [
             StructField("_source", StringType(), True),
             StructField("_ingest_ts", TimestampType(), True),
@@ -106,7 +103,7 @@ def bronze_schema(fields: Sequence[str]) -> StructType:
 
 
 def carried_fields(spark: SparkSession, layout: Layout, feed: str) -> list[str]:
-    """The bronze data columns of a feed: declared fields plus every field carried so far."""
+    """The fields behind a feed's bronze data columns: declared fields plus every field carried so far."""
     known, _ = SchemaStore(spark, layout.schema_store(feed)).load()
     return bronze_fields(declared_feed_fields(feed), known)
 

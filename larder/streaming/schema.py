@@ -17,9 +17,8 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.entities import REPLACED_EVENT_FIELDS
+from larder.entities import BRONZE_STAMPS, REPLACED_EVENT_FIELDS
 
 # Field rows (kind 'field') and scan rows (kind 'scan'), partitioned by kind.
 STORE_SCHEMA = "field_name string, first_landed_at timestamp, position int, seq bigint, kind string"
@@ -149,6 +148,20 @@ def bronze_fields(declared: Sequence[str], fields: Sequence[FeedField]) -> list[
     return [n for n in names if n not in REPLACED_EVENT_FIELDS]
 
 
-def text_struct(names: Sequence[str]) -> StructType:
-    """A JSON schema that reads every listed field as text."""
-    return StructType([StructField(n, StringType(), True) for n in names])
+def column_names(fields: Sequence[str]) -> dict[str, str]:
+    """The bronze column of each field, and the field behind it, in the order of ``fields``.
+
+    Column names ignore case and field names don't. So a field whose name differs from
+    an earlier field's only in case, or is that of a lineage column, has its name
+    followed by a number. Carried fields keep their order, hence also their columns.
+    """
+    columns: dict[str, str] = {}
+    taken = {c.lower() for c in BRONZE_STAMPS}
+    for field in fields:
+        column, n = field, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{field}_{n}"
+        taken.add(column.lower())
+        columns[column] = field
+    return columns

@@ -225,3 +225,24 @@ def test_hot_key_keeps_its_first_landed_version(spark, scratch):
     refresh.silver(spark, layout, ["orders"])
     got = {r.order_id: r.total_amount for r in read_silver(spark, layout, "orders").collect()}
     assert got == {"": 599.0, "z": 5.0}
+
+
+def test_values_and_names_stay_as_sent(spark, scratch):
+    """Numbers keep their digits, and fields whose names differ only in case each reach silver."""
+    landing, layout = os.path.join(scratch, "landing"), Layout(os.path.join(scratch, "base"))
+    source = JsonFolderSource(spark, landing)
+    number = "123456789012345678901234567890"
+    land(landing, "orders", "a.json", [
+        '{"order_id":"a","total_amount":100.10,"notes":"12.50 \\"x\\" 7","status":"DELIVERED"}',
+        '{"order_id":"b","total_amount":1e3,"notes":{"n":[1,"2"]},"status":"one","Status":2.0,"_run_id":"mine"}',
+        '{"order_id":"c","total_amount":' + number + ',"notes":"[1.0]","delivery_minutes":-0}',
+    ], minute=1)
+    refresh.ingest(spark, source, layout, ["orders"], "run")
+    rows = {r.order_id: r for r in read_bronze(spark, layout, "orders").collect()}
+    assert {k: r.total_amount for k, r in rows.items()} == {"a": "100.10", "b": "1e3", "c": number}
+    assert {k: r.notes for k, r in rows.items()} == {"a": '12.50 "x" 7', "b": '{"n":[1,"2"]}', "c": "[1.0]"}
+    assert rows["c"].delivery_minutes == "-0"
+    assert (rows["b"].status, rows["b"].Status_2, rows["b"]._run_id, rows["b"]._run_id_2) == ("one", "2.0", "run", "mine")
+    refresh.silver(spark, layout, ["orders"])
+    silver = {r.order_id: r for r in read_silver(spark, layout, "orders").collect()}
+    assert (silver["b"].status, silver["b"].Status_2, silver["a"].Status_2) == ("one", "2.0", None)
