@@ -7,6 +7,8 @@ write it under a fresh folder of the shared root and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from larder.plans import baskets, cleaning, reports
 from larder.sources.batch_load import load_all, load_entity, load_report
 from larder.functions.json import json_field
 from larder.sources.events import DEFAULT_PARTITION_KEY, encode_events, write_event_lines
+from larder.sources.inference import column_types, read_csv_text, write_csv
 from larder.sources.notices import landing_file_audit as audit_notices
 from larder.sources.sinks import materialize_table
 from larder.workspace import new_layout
@@ -63,6 +66,17 @@ def batch_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(spark, load_all(spark, sources, destinations))
 
 
+def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of the five exports, found from their CSV copies."""
+    layout = new_layout(spark)
+    found = []
+    for e in ALL_ENTITIES:
+        path = layout.scratch(f"{e.export_table}_csv")
+        write_csv(spark.read.parquet(table_path(data_dir, e.export_table)), path)
+        found.append(column_types(read_csv_text(spark, path)).select(F.lit(e.export_table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- events and notices
 
 

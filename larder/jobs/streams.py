@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import ALL_ENTITIES
 from larder.functions.columns import named
-from larder.jobs.common import bronze_rows, landed_lines, landing_source
+from larder.jobs.common import BATCH_SOURCE, bronze_rows, landed_lines, landing_source
 from larder.operators import quality
 from larder.operators.lineage import new_run_id
 from larder.plans import reports
@@ -24,8 +24,10 @@ from larder.sources.catalog import register_tables
 from larder.streaming import refresh
 from larder.streaming.bronze import bronze_columns, read_bronze
 from larder.streaming.gold import build_gold, GOLD_TABLES, latest_snapshot, stream_city_revenue
+from larder.streaming.live_orders import read_orders_by_hour, stream_orders_by_hour
 from larder.streaming.schema import SchemaStore, evolve_feed_schema
 from larder.streaming.silver import read_silver
+from larder.streaming.strict import read_quarantine, stream_strict_ingest
 from larder.workspace import Layout, new_layout
 
 FEEDS = tuple(e.name for e in ALL_ENTITIES)
@@ -133,6 +135,15 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("problem").isNotNull())
 
 
+def strict_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest order events without schema evolution; returns the lines kept out of bronze, with the reason."""
+    layout = new_layout(spark)
+    lines = landing_source(spark, data_dir).stream("orders")
+    query = stream_strict_ingest(spark, layout, "orders", lines, EXPECTED_ORDER_FIELDS, source=BATCH_SOURCE, run_id=new_run_id())
+    query.awaitTermination()
+    return read_quarantine(spark, layout, "orders")
+
+
 def purge_invalid_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge_invalid_orders(bronze_rows(spark, data_dir, "orders"))
 
@@ -225,6 +236,13 @@ def streaming_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(spark, layout.gold("live_city_revenue"))
 
 
+def live_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live orders and their value per city and UTC hour, from a stream of the landed lines."""
+    layout = new_layout(spark)
+    stream_orders_by_hour(spark, layout, landing_source(spark, data_dir).stream("orders")).awaitTermination()
+    return read_orders_by_hour(spark, layout)
+
+
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = new_layout(spark)
     return refresh.refresh_layers(spark, landing_source(spark, data_dir), layout)

@@ -29,11 +29,6 @@ def _csv_options(reader):
     )
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with types inferred from the data (an extra pass over the file)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def csv_scan_strings(spark: SparkSession, path: str, entity: Entity, missing_ok: bool = False) -> DataFrame:
     """Headered CSV with every value as text; a missing file gives no rows when allowed."""
     try:

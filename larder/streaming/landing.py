@@ -31,7 +31,7 @@ LANDED_LINE_SCHEMA = StructType(
     ]
 )
 
-LANDED_COLUMNS = ("event_file", "feed", "landed_at", "body")
+LANDED_COLUMNS = tuple(LANDED_LINE_SCHEMA.fieldNames())
 
 
 def line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +88,7 @@ def json_file_stream(
 def _as_lines(raw: DataFrame, feed: str) -> DataFrame:
     return raw.select(
         _relative_path(F.col("_metadata.file_path")).alias("event_file"),
+        F.lit(None).cast("int").alias("line_no"),  # text is read in parts, which don't know their line numbers
         F.lit(feed).alias("feed"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
