@@ -18,7 +18,7 @@ from larder.jobs.common import bronze_rows, bronze_rows_with_landing, export, ta
 from larder.operators import maintenance, quality
 from larder.operators.aggregates import table_row_counts as count_tables
 from larder.operators.joins import enrich_items
-from larder.plans import baskets, cleaning, reports
+from larder.plans import baskets, cleaning, forecast, reports
 from larder.sources.batch_load import load_all, load_entity, load_report
 from larder.functions.json import json_field
 from larder.sources.events import DEFAULT_PARTITION_KEY, encode_events, write_event_lines
@@ -221,6 +221,14 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(pairs, "gold", "products_bought_together", layout.gold("products_bought_together"))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each product is expected to sell next month, with a backtest on the last month."""
+    path = new_layout(spark).scratch("monthly_sales")
+    sales = forecast.monthly_sales(export(spark, data_dir, "orders"), export(spark, data_dir, "order_items"))
+    sales.write.parquet(path)
+    return forecast.product_demand_forecast(spark.read.schema(sales.schema).parquet(path))
+
+
 # ---------------------------------------------------------------- quality
 
 
