@@ -13,7 +13,6 @@ from larder.functions.parsing import (
     instant_text,
     int_text,
     number_text,
-    text_to_date,
 )
 from larder.functions.text import is_missing_text, lowercase, title_case
 
@@ -39,6 +38,5 @@ __all__ = [
     "percentage",
     "row_to_json",
     "select_text_fields",
-    "text_to_date",
     "title_case",
 ]

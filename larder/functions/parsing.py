@@ -87,12 +87,6 @@ def instant_date(col: str | Column) -> Column:
     return F.when(instant_text(c).isNotNull(), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
-def text_to_date(col: str | Column) -> Column:
-    """Leading yyyy-MM-dd of a date or date-time text as DATE (drops the time)."""
-    c = as_column(col)
-    return date_text(F.substring(c, 1, 10))
-
-
 # Event time text: date, T, time of day and up to six fraction digits.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 

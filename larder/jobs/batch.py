@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import ALL_ENTITIES, BY_NAME, CUSTOMERS, ORDERS
 from larder.functions.parsing import number_text
-from larder.jobs.common import bronze_rows, bronze_rows_with_landing, export, table_path
+from larder.jobs.common import declared_bronze_rows, export, table_path
 from larder.operators import maintenance, quality
 from larder.operators.aggregates import table_row_counts as count_tables
 from larder.operators.joins import enrich_items
@@ -131,7 +131,7 @@ def _clean(spark: SparkSession, data_dir: str, entity: str, columns: tuple[str,
 
 
 def order_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return reports.order_preview(cleaning.order_columns(_clean(spark, data_dir, "orders")), n)
+    return reports.order_preview(export(spark, data_dir, "orders"), n)
 
 
 # ---------------------------------------------------------------- reports
@@ -311,7 +311,7 @@ def order_rules() -> dict:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_constraints(bronze_rows(spark, data_dir, "orders"), order_rules())
+    return quality.check_constraints(declared_bronze_rows(spark, data_dir, "orders"), order_rules())
 
 
 VALIDATED = {
@@ -322,7 +322,7 @@ VALIDATED = {
 
 def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
-        quality.validate_table(bronze_rows(spark, data_dir, feed), name, key, expected)
+        quality.validate_table(declared_bronze_rows(spark, data_dir, feed), name, key, expected)
         for name, (feed, key, expected) in VALIDATED.items()
     ]
     return quality.require_rows(parts[0].unionByName(parts[1]))
@@ -336,22 +336,22 @@ def _typed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.type_orders(updates.select(*ORDERS.columns, "updated_at"))
 
 
-def _merged_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    target = cleaning.order_columns(_clean(spark, data_dir, "orders"))
-    return target, maintenance.upsert(target, _typed_updates(spark, data_dir), [ORDERS.key])
-
-
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections merged into silver orders, written to a new location and read back."""
     layout = new_layout(spark)
-    _, merged = _merged_orders(spark, data_dir)
+    target = cleaning.order_columns(_clean(spark, data_dir, "orders"))
+    merged = maintenance.upsert(target, _typed_updates(spark, data_dir), [ORDERS.key])
     merged.write.mode("overwrite").parquet(layout.silver("orders_merged"))
     return spark.read.parquet(layout.silver("orders_merged"))
 
 
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    before, after = _merged_orders(spark, data_dir)
-    return maintenance.change_feed(before, after.select(*ORDERS.columns), [ORDERS.key], ORDERS.columns)
+    """The row-level changes that the corrections make to silver orders."""
+    updates = _typed_updates(spark, data_dir)
+    # All rows of an id go through cleaning together, so the choice among them can come first.
+    touched = maintenance.keyed_rows(export(spark, data_dir, "orders"), updates, [ORDERS.key])
+    before = cleaning.order_columns(cleaning.clean_orders(touched))
+    return maintenance.change_feed(before, updates, [ORDERS.key], ORDERS.columns)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +362,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     row they had (silver customers are not deduplicated).
     """
     target = _clean(spark, data_dir, "customers").drop("processing_date")
-    feed = bronze_rows_with_landing(spark, data_dir, "customers")
+    feed = declared_bronze_rows(spark, data_dir, "customers")
     cleaned = cleaning.type_customers(feed.filter(F.col("customer_id").isNotNull()))
     cols = [c for c in CUSTOMERS.columns if c != CUSTOMERS.key]
     latest = cleaned.groupBy(CUSTOMERS.key).agg(

@@ -69,3 +69,13 @@ def bronze_rows(spark: SparkSession, data_dir: str, feed: str, run_id: str = "ba
     """
     rows = bronze_rows_with_landing(spark, data_dir, feed, run_id)
     return rows.select(*bronze_columns(rows))
+
+
+def declared_bronze_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A feed's bronze rows with the declared fields only, and their landing time.
+
+    For jobs that read known columns: the lines are parsed once, without a pass that
+    looks for further fields.
+    """
+    fields = bronze_fields(declared_feed_fields(feed), [])
+    return parse_feed_lines(landed_lines(spark, data_dir), feed, fields, source=BATCH_SOURCE, run_id="batch")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import ALL_ENTITIES
 from larder.functions.columns import named
-from larder.jobs.common import BATCH_SOURCE, bronze_rows, landed_lines, landing_source
+from larder.jobs.common import BATCH_SOURCE, bronze_rows, declared_bronze_rows, landed_lines, landing_source
 from larder.operators import quality
 from larder.operators.lineage import new_run_id
 from larder.plans import reports
@@ -154,7 +154,7 @@ def late_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_orders(spark: SparkSession, data_dir: str, status: str = reports.DELIVERED) -> DataFrame:
-    return reports.delivered_orders(bronze_rows(spark, data_dir, "orders"), status)
+    return reports.delivered_orders(declared_bronze_rows(spark, data_dir, "orders"), status)
 
 
 # ---------------------------------------------------------------- silver

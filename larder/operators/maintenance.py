@@ -84,6 +84,12 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], column
     )
 
 
+def keyed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` whose key occurs in ``source`` (a NULL key is a value)."""
+    wanted = source.select(*keys).distinct()
+    return target.join(wanted, _key_match(target, wanted, keys, null_safe=True), "left_semi")
+
+
 def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int) -> None:
     """Rewrite ``df`` into at most ``n_files`` files with disjoint ``col`` ranges.
 
@@ -101,11 +107,6 @@ def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int) -> None
     )
 
 
-def files_for_size(size_bytes: int, target_file_bytes: int = 1 << 30, minimum: int = 1) -> int:
-    """Number of files that gives files of about ``target_file_bytes``."""
-    return max(minimum, -(-size_bytes // target_file_bytes))
-
-
 def table_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """Number of data files and their total bytes under a table's folder.
 
@@ -126,11 +127,6 @@ def table_file_stats(spark: SparkSession, path: str) -> DataFrame:
     ).select(F.lit(path).alias("location"), "num_files", "size_bytes")
 
 
-def append_merge_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of both frames; columns new in either read NULL on the other's rows."""
-    return target.unionByName(batch, allowMissingColumns=True)
-
-
 class SchemaMismatch(ValueError):
     """A write would add columns while schema evolution is off."""
 

@@ -48,11 +48,6 @@ def lag_change(df: DataFrame, order: Column, metric: str, prev_col: str, change_
     )
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first n rows in a fixed order; planned as a distributed top-n."""
-    return df.orderBy(*order).limit(n)
-
-
 def _local_ranks(group_col: str, metric: str, rank_col: str):
     """mapInPandas function: ranks within each group of one range partition.
 

@@ -23,6 +23,7 @@ from larder.functions import (
 from larder.operators.aggregates import conditional_count
 from larder.operators.joins import join_orders_customers
 from larder.operators.windows import lag_change, rank_desc_within, rank_within, running_total, top_k_per_group
+from larder.plans.cleaning import clean_orders, order_columns, purge_invalid_orders
 
 SLA_MINUTES = 15
 DELIVERED = "DELIVERED"
@@ -208,9 +209,15 @@ def delivered_orders(bronze_orders: DataFrame, status: str = DELIVERED) -> DataF
     )
 
 
-def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
-    """The n orders with the smallest ids (code-point order), ascending."""
-    return orders.orderBy(F.col("order_id").asc_nulls_last()).limit(n)
+def order_preview(raw_orders: DataFrame, n: int = 5) -> DataFrame:
+    """The n clean orders with the smallest ids (code-point order), ascending.
+
+    The ids are found from two columns; only the rows that carry them are then read
+    in full and cleaned.
+    """
+    ids = purge_invalid_orders(raw_orders.select("order_id", "total_amount")).select("order_id").distinct().orderBy("order_id").limit(n)
+    shown = raw_orders.join(F.broadcast(ids), "order_id", "left_semi")  # n ids
+    return order_columns(clean_orders(shown)).orderBy("order_id")
 
 
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from larder.entities import declared_feed_fields
 from larder.functions.json import select_text_fields
 from larder.operators.lineage import add_lineage
-from larder.operators.maintenance import SchemaMismatch
+from larder.operators.maintenance import enforce_schema
 from larder.streaming.schema import (
     SchemaStore,
     bronze_fields,
@@ -129,7 +129,6 @@ def ingest_feed(
     *,
     source: str,
     run_id: str,
-    start_only: bool = False,
     evolve: bool = True,
 ):
     """Drain one feed's landed lines into its bronze table, then stop.
@@ -137,17 +136,14 @@ def ingest_feed(
     ``batch_lines`` and ``stream_lines`` give the same landed lines as a
     batch and as a stream. The batch is used only to find fields new since
     the last run. With ``evolve`` off, a field outside the declared ones
-    stops the run instead of becoming a column. With ``start_only`` the
-    started query is returned for the caller to await together with other
-    feeds' queries.
+    stops the run instead of becoming a column.
     """
     store = SchemaStore(spark, layout.schema_store(feed))
     declared = declared_feed_fields(feed)
 
     def widened(everything: bool = False) -> list[str]:
         fields = bronze_fields(declared, evolve_feed_schema(store, batch_lines(), everything))
-        if not evolve:
-            enforce_schema_names(fields, declared)
+        enforce_schema(spark.createDataFrame([], bronze_schema(fields)), bronze_schema(bronze_fields(declared, [])), evolve)
         ensure_table(spark, layout.bronze(feed), bronze_schema(fields), ("ingest_date",))
         return fields
 
@@ -167,9 +163,6 @@ def ingest_feed(
             .start(layout.bronze(feed))
         )
 
-    if start_only:
-        return start(), fields
-
     restarts = 0
     while True:
         query = start()
@@ -213,12 +206,6 @@ def ingest_feeds(
         return [f.result() for f in futures]
 
 
-def enforce_schema_names(fields: Sequence[str], declared: Sequence[str]) -> None:
-    extra = [f for f in fields if f not in declared]
-    if extra:
-        raise SchemaMismatch(f"feed carries fields {extra} outside its schema; enable schema evolution to add them")
-
-
 def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """A bronze table as a batch frame with every carried field.
 

@@ -65,3 +65,14 @@ def test_delivered_filter_reaches_the_stored_bronze_scan(spark, scratch):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,DELIVERED)]" in text
     assert "ReadSchema: struct<order_id:string,customer_id:string,status:string,total_amount:string>" in text
     assert [r.order_id for r in df.collect()] == ["o0"]
+
+
+def test_change_feed_reads_only_touched_orders(spark, sf001):
+    text = plan(batch.order_change_feed(spark, sf001))
+    assert "LeftSemi" in text
+
+
+def test_preview_takes_ids_from_two_columns_first(spark, sf001):
+    text = plan(batch.order_preview(spark, sf001))
+    assert "TakeOrderedAndProject" in text and "LeftSemi" in text
+    assert "ReadSchema: struct<order_id:string,total_amount:string>" in text
