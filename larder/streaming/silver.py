@@ -15,7 +15,8 @@ all runs, and the version that landed first wins. Each micro-batch:
 The keys already in silver are the dedup state. It lives in the silver table
 itself, so it survives restarts, and a batch replayed after a failure finds
 its keys already present and appends nothing again. The lookup reads only
-silver's key column, and Spark picks the join from the measured sizes.
+silver's key column, within the range of the batch's keys, and Spark picks the
+join from the measured sizes.
 """
 
 from __future__ import annotations
@@ -68,9 +69,14 @@ def earliest_per_key(df: DataFrame, key: str, order_col: str = LANDED_AT) -> Dat
 
 
 def new_keys_only(spark: SparkSession, batch: DataFrame, silver_path: str, key: str) -> DataFrame:
-    """Rows of ``batch`` whose key silver does not hold yet."""
+    """Rows of ``batch`` whose key silver does not hold yet.
+
+    Only keys between the batch's smallest and largest are looked up. Where ids grow with
+    time, as order ids do, that leaves out the files and row groups of older days.
+    """
     ensure_table(spark, silver_path, f"`{key}` string, processing_date date", ("processing_date",))
-    existing = spark.read.schema(f"`{key}` string").parquet(silver_path)
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    existing = spark.read.schema(f"`{key}` string").parquet(silver_path).filter(F.col(key).between(low, high))
     return batch.join(existing, key, "left_anti")
 
 
@@ -82,6 +88,7 @@ def dedup_batch_writer(spark: SparkSession, entity: str, silver_path: str) -> Ca
         first = earliest_per_key(clean_bronze(batch, entity), key).persist()
         try:
             fresh = new_keys_only(spark, first, silver_path, key)
+            fresh = fresh.sortWithinPartitions("processing_date", key)  # narrow key ranges for later lookups
             fresh.write.mode("append").partitionBy("processing_date").parquet(silver_path)
         finally:
             first.unpersist()

@@ -76,3 +76,14 @@ def test_preview_takes_ids_from_two_columns_first(spark, sf001):
     text = plan(batch.order_preview(spark, sf001))
     assert "TakeOrderedAndProject" in text and "LeftSemi" in text
     assert "ReadSchema: struct<order_id:string,total_amount:string>" in text
+
+
+def test_silver_lookup_skips_keys_outside_the_batch(spark, scratch):
+    from larder.streaming.silver import new_keys_only
+
+    keys = spark.createDataFrame([("O1", "2024-01-01"), ("O5", "2024-01-01")], "order_id string, day string")
+    keys.selectExpr("order_id", "date(day) processing_date").write.partitionBy("processing_date").parquet(f"{scratch}/silver")
+    batch_rows = spark.createDataFrame([("O4",), ("O5",), ("O7",)], "order_id string")
+    fresh = new_keys_only(spark, batch_rows, f"{scratch}/silver", "order_id")
+    assert "GreaterThanOrEqual(order_id,O4), LessThanOrEqual(order_id,O7)" in plan(fresh)
+    assert {r.order_id for r in fresh.collect()} == {"O4", "O7"}
