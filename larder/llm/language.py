@@ -163,11 +163,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text's language the model accepts."""
+    """The rows of ``docs``, all columns, whose text's language the model accepts.
+
+    A text that is null or has no letter goes. A model that knows no language, as from
+    documents without labels, has no ground to reject any other text, so all those stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def accepted(texts):
-        return texts.map(lambda t: shared.value.predict(t)[1] >= MIN_PROBABILITY).astype(bool)
+        model = shared.value
+        return texts.map(lambda t: model.predict(t)[1] >= MIN_PROBABILITY if model.languages else has_letter(t)).astype(bool)
 
     return docs.where(accepted(F.col("text").cast("string")))

@@ -35,6 +35,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """
     out = np.zeros(len(starts), np.uint64)
     up, down = _powers()
+    one = np.uint64(1)  # no byte counts as nothing, or a text could end in zero bytes unnoticed
     first = 0
     while first < len(starts):
         base = int(starts[first])
@@ -42,12 +43,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         if last <= first:  # one very long span
             h = np.uint64(0)
             for at in range(base, int(ends[first]), BLOCK_BYTES):
-                part = data[at : min(at + BLOCK_BYTES, int(ends[first]))]
+                part = data[at : min(at + BLOCK_BYTES, int(ends[first]))] + one
                 h = mix(np.array([h + (part * up[: len(part)]).sum(dtype=np.uint64)]))[0]
             out[first] = h
             first += 1
             continue
-        part = data[base : int(ends[last - 1])]
+        part = data[base : int(ends[last - 1])] + one
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[: len(part)], out=sums[1:])
         s, e = starts[first:last] - base, ends[first:last] - base

@@ -17,6 +17,7 @@ from larder.llm.packing import pack_documents, plan_patterns
 from larder.llm.personal import find_patterns, find_personal_data
 from larder.llm.queries import tokenizer_file
 from larder.llm.shinglejoin import COUNT_BITS, first_tokens, shingle_groups
+from larder.llm.shingles import shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
 from tokenizers import Tokenizer
 
@@ -201,3 +202,21 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(docs, spark, scratch
         assert name == "packing" or (left.columns == docs.columns and left.count() <= before.count())
     assert left.count() > 0
 
+
+def test_zero_bytes_leave_other_texts_alone(spark, scratch):
+    """Texts that end in zero bytes come first, so that a worker that mixes them up with others would remember them."""
+    texts = ['"\x00 b\x00 b\x00 b\x00 b\x00', "b\x00\x00 x", "# c c c c", "issue # 5", "c x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    files, folder = write_token_files(docs, scratch, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in read_files(files, folder).collect()}
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    decoded = encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")).select("doc_id", "decoded").collect()
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded} == dict(enumerate(texts))
+    assert not len(np.intersect1d(*shingle_sets([texts[0], texts[2]])))
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(0, ENGLISH, None), (1, "12 %", None), (2, None, None), (3, ENGLISH, None), (3, ENGLISH, None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 3, 3]
