@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from larder.llm.common import stored
 from larder.llm.components import connected_components
@@ -49,7 +50,7 @@ def assign_cells(classes: DataFrame, pivots: dict[int, np.ndarray], reach: float
                     names=[*own.schema.names, "cell", "home"],
                 )
 
-    return classes.mapInArrow(run, "class_id long, copies long, dim int, embedding array<float>, cell int, home boolean")
+    return classes.mapInArrow(run, StructType([*classes.schema.fields, StructField("cell", IntegerType()), StructField("home", BooleanType())]))
 
 
 def join_block(ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, others: np.ndarray, copies: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
@@ -93,7 +94,7 @@ def near_vectors(vectors: DataFrame, work: str, threshold: float = 0.9, block_ro
     vectors of different lengths aren't compared. Equal vectors are joined once,
     as a class. ``work`` is a new shared folder.
     """
-    usable = usable_vectors(vectors).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    usable = usable_vectors(vectors)
     good = usable.withColumn("same", F.sha2(F.array_join(F.transform("embedding", lambda x: (x + F.lit(0.0)).cast("string")), " ").cast("binary"), 256))
     classes = stored(good.groupBy("dim", "same").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.min_by("embedding", "vec_id").alias("embedding")), f"{work}/classes")
     sizes = {r["dim"]: r["count"] for r in classes.groupBy("dim").count().collect()}

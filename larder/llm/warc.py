@@ -89,6 +89,9 @@ def train_dictionary(records: list[bytes]) -> bytes:
 
 
 def _decompressor(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    """A decompressor with the dictionary, which an archive may hold compressed."""
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
 
 

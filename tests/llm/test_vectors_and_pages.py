@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 from larder.llm.components import connected_components
 from larder.llm.metricjoin import near_vectors
-from larder.llm.nearest import nearest_vectors
-from larder.llm.warc import archive_pages, format_record, parse_record, read_archives, read_records
+from larder.llm.nearest import FACTOR, nearest_vectors, search_shard
+from larder.llm.warc import DICTIONARY_FRAME, archive_pages, format_record, parse_record, read_archives, read_records
 from pyspark.sql import functions as F
 
 
@@ -43,6 +45,30 @@ def test_exact_search_finds_the_nearest(vectors):
     assert nearest_vectors(vectors.where("vec_id < 0"), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_tied_vectors_come_by_id(spark):
+    """Different vectors with equal inner products, in an order that isn't that of their ids."""
+    random = np.random.default_rng(3)
+    rows = [[1.0, *random.integers(-9, 9, 3).astype(float).tolist()] for _ in range(900)]
+    table = spark.createDataFrame([(0, [1.0, 0.0, 0.0, 0.0]), *((i + 1, r) for i, r in enumerate(rows))], "vec_id long, embedding array<double>")
+    for factor in (1.0, FACTOR):
+        found = nearest_vectors(table, F.col("vec_id") == 0, factor=factor, shard_rows=400).collect()
+        ids = [r["vec_id"] for r in sorted(found)]
+        assert len(ids) == 20 and ids == sorted(ids) and {r["score"] for r in found} == {1.0}
+        assert factor > 1 or ids == list(range(1, 21))
+
+
+@pytest.mark.parametrize("dim", [8, 16, 64])
+def test_relaxed_search_finds_most_of_random_vectors(dim):
+    points = np.random.default_rng(dim).normal(size=(12000, dim))
+    ids = np.arange(len(points))
+    query, found, _ = search_shard(ids, points, ids[::60], points[::60], 20, FACTOR)
+    scores = points[::60] @ points.T
+    scores[np.arange(len(scores)), ids[::60]] = -np.inf
+    best = np.argpartition(-scores, 20, axis=1)[:, :20]
+    hits = sum(len(np.intersect1d(found[query == q], b)) for q, b in zip(ids[::60], best))
+    assert hits >= 0.9 * best.size
+
+
 def test_near_vectors_match_brute_force(vectors, scratch):
     ids, points = usable(vectors)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -88,3 +114,20 @@ def test_damaged_records_are_refused():
         with pytest.raises(ValueError):
             parse_record(damaged)
     assert list(read_records(io.BytesIO(b""))) == []
+
+
+def test_double_vectors_keep_their_precision(spark, scratch):
+    """The second vector is just within the threshold and the third just outside, by less than a float can tell."""
+    side = lambda cosine: [cosine, float(np.sqrt(1 - cosine * cosine))]
+    rows = [(0, [1.0, 0.0]), (1, side(0.9 + 1e-10)), (2, [0.9 - 1e-10, -side(0.9 - 1e-10)[1]])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scratch).collect()
+    assert {r["vec_id"]: r["n_links"] for r in found} == {0: 1, 1: 1, 2: 0}
+
+
+def test_archive_with_a_compressed_dictionary():
+    records = [format_record(i, "http://a", f"<p>page {i} of a made up site</p>".encode() * 20, i) for i in range(300)]
+    dictionary = zstandard.train_dictionary(4096, records).as_bytes()
+    packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    for stored in (dictionary, zstandard.ZstdCompressor().compress(dictionary)):
+        archive = struct.pack("<II", DICTIONARY_FRAME, len(stored)) + stored + b"".join(map(packer.compress, records))
+        assert list(read_records(io.BytesIO(archive))) == records
