@@ -221,6 +221,15 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(pairs, "gold", "products_bought_together", layout.gold("products_bought_together"))
 
 
+def revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that lead from revenue by order to revenue by product."""
+    return reports.revenue_gap(
+        _clean(spark, data_dir, "orders", ("total_amount",)),
+        _clean(spark, data_dir, "order_items", ("order_id", "product_id", "line_total")),
+        export(spark, data_dir, "products"),
+    )
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units each product is expected to sell next month, with a backtest on the last month."""
     path = new_layout(spark).scratch("monthly_sales")

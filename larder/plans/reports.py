@@ -298,3 +298,42 @@ def product_revenue_rank(items: DataFrame, products: DataFrame) -> DataFrame:
         F.col("revenue").cast("double").alias("revenue"),
     )
     return ranked.withColumn("category_rank", rank_within(["category"], "revenue", nulls_last=True))
+
+
+def revenue_gap(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Why revenue by order and revenue by product differ: seven rows of ``cause``, ``records`` and ``amount``.
+
+    The first row is what all orders are worth, the last what all lines of known
+    products are worth, and the five between lead from one to the other. Lines are summed per
+    order before they meet the orders, and one aggregate gives all rows.
+    """
+    known = products.select("product_id").distinct().withColumn("known", F.lit(True))
+    worth = F.coalesce(money("line_total"), F.lit(0).cast("decimal(38,10)"))
+    lines = items.select("order_id", "product_id", worth.alias("worth")).join(known, "product_id", "left")
+    unknown = F.col("known").isNull()
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("worth").alias("lines_worth"),
+        conditional_count(unknown).alias("strays"),
+        F.sum(F.when(unknown, F.col("worth")).otherwise(0)).alias("strays_worth"),
+    )
+    own = orders.select(F.col("order_id").alias("id"), money("total_amount").alias("paid"))
+    both = own.join(per_order, own["id"] == per_order["order_id"], "full_outer")
+
+    ordered, listed, priced = F.col("id").isNotNull(), F.col("lines").isNotNull(), F.col("paid").isNotNull()
+    one, lines_worth, paid = F.lit(1), F.col("lines_worth"), F.col("paid")
+    # Cause, the rows it concerns, what each counts for, and what each is worth.
+    causes = [
+        ("order_revenue", ordered, one, paid),
+        ("orders_without_lines", ordered & ~listed, one, -paid),
+        ("orders_without_amount", ordered & listed & ~priced, one, lines_worth),
+        ("charges_beyond_lines", ordered & listed & priced, one, lines_worth - paid),
+        ("lines_without_order", ~ordered, F.col("lines"), lines_worth),
+        ("lines_without_product", listed, F.col("strays"), -F.col("strays_worth")),
+        ("product_revenue", listed, F.col("lines") - F.col("strays"), lines_worth - F.col("strays_worth")),
+    ]
+    sums = both.agg(*[F.sum(F.when(rows, n)).alias(f"n{i}") for i, (_, rows, n, _) in enumerate(causes)],
+                    *[F.sum(F.when(rows, amount)).alias(f"a{i}") for i, (_, rows, _, amount) in enumerate(causes)])
+    filled = lambda name, kind: F.coalesce(F.col(name).cast(kind), F.lit(0).cast(kind))
+    rows = [F.struct(F.lit(c[0]).alias("cause"), filled(f"n{i}", "bigint").alias("records"), filled(f"a{i}", "double").alias("amount")) for i, c in enumerate(causes)]
+    return sums.select(F.inline(F.array(*rows)))

@@ -125,3 +125,11 @@ def test_gold_tables(spark, folder):
     products = [tuple(r) for r in streams.gold_product_performance(spark, folder).collect()]
     assert products == [("hot drinks", 2, 7.0), ("baking", 3, pytest.approx(3.3)), (None, None, None)]
     assert {tuple(r) for r in streams.gold_delivery_sla(spark, folder).collect()} == {("Quillon", 3, 2, 66.67), ("quillon", 1, 0, 0.0)}
+
+
+def test_revenue_gap(spark, folder):
+    found = {r.cause: (r.records, pytest.approx(r.amount)) for r in batch.revenue_gap(spark, folder).collect()}
+    assert found == {
+        "order_revenue": (2, 12.5), "orders_without_lines": (0, 0.0), "orders_without_amount": (1, 5.0), "charges_beyond_lines": (1, 8.1 - 12.5),
+        "lines_without_order": (1, 2.2), "lines_without_product": (1, -5.0), "product_revenue": (4, 10.3),
+    }
