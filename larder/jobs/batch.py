@@ -7,6 +7,7 @@ write it under a fresh folder of the shared root and return what they wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,14 +68,16 @@ def batch_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the five exports, found from their CSV copies."""
+    """The type of each column of the five exports, found from their CSV copies, which are written side by side."""
     layout = new_layout(spark)
-    found = []
-    for e in ALL_ENTITIES:
-        path = layout.scratch(f"{e.export_table}_csv")
-        write_csv(spark.read.parquet(table_path(data_dir, e.export_table)), path)
-        found.append(column_types(read_csv_text(spark, path)).select(F.lit(e.export_table).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, found)
+
+    def one(table: str) -> DataFrame:
+        path = layout.scratch(f"{table}_csv")
+        write_csv(spark.read.parquet(table_path(data_dir, table)), path)
+        return column_types(read_csv_text(spark, path)).select(F.lit(table).alias("table_name"), "*")
+
+    with ThreadPoolExecutor(max_workers=len(ALL_ENTITIES)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, [e.export_table for e in ALL_ENTITIES]))
 
 
 # ---------------------------------------------------------------- events and notices

@@ -20,20 +20,26 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 WHOLE = r"^-?[0-9]+\z"
 DECIMAL = r"^-?([0-9]+([.][0-9]+)?|[.][0-9]+)\z"
-TIME_OF_DAY = r"^.{10}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+TIME_OF_DAY = r"^.{10}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 ANY = "string"
 
 
-def _fits(value: Column) -> dict[str, Column]:
-    """Whether a trimmed value fits each type, in the order in which types are preferred."""
+# In the order in which they are preferred; the place of a type is its bit.
+TYPES = ("bigint", "double", "boolean", "date", "timestamp")
+
+
+def _fitting_types(value: Column) -> Column:
+    """The bits of all types that a trimmed value fits; the first test it passes decides, so most values need few."""
+    bits = lambda *types: sum(1 << TYPES.index(t) for t in types)
     day = date_text(F.substring(value, 1, 10)).isNotNull()
-    return {
-        "bigint": value.rlike(WHOLE) & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(DECIMAL),
-        "boolean": F.lower(value).isin("true", "false"),
-        "date": day & (F.length(value) == 10),
-        "timestamp": day & value.rlike(TIME_OF_DAY),
-    }
+    return (
+        F.when(value.rlike(WHOLE) & value.try_cast("bigint").isNotNull(), bits("bigint", "double"))
+        .when(value.rlike(DECIMAL), bits("double"))
+        .when(F.lower(value).isin("true", "false"), bits("boolean"))
+        .when((F.length(value) == 10) & day, bits("date", "timestamp"))
+        .when((F.length(value) == 19) & value.rlike(TIME_OF_DAY) & day, bits("timestamp"))
+        .otherwise(0)
+    )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -58,10 +64,8 @@ def column_types(df: DataFrame) -> DataFrame:
 
     def common(column: str) -> Column:
         value = F.trim(named(column))
-        fits = _fits(value)
-        bits = sum((F.when(fit, 1 << i).otherwise(0) for i, fit in enumerate(fits.values())), F.lit(0))
-        kept = F.bit_and(F.when(value != "", bits))
-        first = F.coalesce(*[F.when(kept.bitwiseAND(1 << i) > 0, F.lit(t)) for i, t in enumerate(fits)], F.lit(ANY))
+        kept = F.bit_and(F.when(value != "", _fitting_types(value)))
+        first = F.coalesce(*[F.when(kept.bitwiseAND(1 << i) > 0, F.lit(t)) for i, t in enumerate(TYPES)], F.lit(ANY))
         return F.struct(F.lit(column).alias("column_name"), first.alias("inferred_type"))
 
     return df.agg(F.array(*map(common, df.columns)).alias("types")).select(F.inline("types"))
