@@ -3,9 +3,9 @@
 Two sets that are similar enough share a token among the first few of each, under
 any order of tokens that all documents follow. Rare tokens come first, by counts over
 the whole corpus. The first order finds candidates through an index of these
-prefixes, and the number of tokens that two prefixes share bounds their similarity.
-Another order, by hash within coarse levels of the counts, gives other prefixes and so a
-second bound, which a pair must pass before its whole sets are compared.
+prefixes, and the places of a shared token bound the similarity.
+Another order, by hash alone, gives other prefixes and so a second bound, which a
+pair must pass before its whole sets are compared.
 
 Groups of near copies would give a pair for every two members. So each document is
 first compared with one leader. Only candidates that this leaves in different groups
@@ -23,31 +23,17 @@ from pyspark.sql import functions as F
 
 from larder.llm.common import stored
 from larder.llm.components import connected_components
-from larder.llm.shingles import WORDS, set_key, shingle_sets
+from larder.llm.rareindex import Sets, may_match, prefix_size, rare_tokens
+from larder.llm.shingles import WORDS, set_keys, shingle_groups_of, shingle_sets
 from larder.llm.wordhash import mix
 
-#: The corpus-wide count of tokens is kept for so many buckets of token hashes.
-COUNT_BITS = 18
-_COUNT_ROWS = 16
-#: Index entries that one task receives, about.
-BIN_ENTRIES = 1 << 21
 _SALT = np.uint64(0xA24BAED4963EE407)
 
 
-def prefix_size(n: int, percent: int) -> int:
-    """Tokens of a set of ``n`` among which any similar enough set has one of its own first tokens."""
-    return n + (percent * n) // -100 + 1
-
-
-def first_tokens(tokens: np.ndarray, counts: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The prefix of a set under one of the global orders: 0 by count, 1 by hash within powers of two of the count."""
+def first_by_hash(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """The prefix of a set when tokens are ordered by a hash, ascending by token."""
     keep = prefix_size(len(tokens), percent)
-    count = counts[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    if order == 0:
-        ranks = count << np.uint64(32) | mix(tokens) >> np.uint64(32)
-    else:
-        ranks = np.log2(np.maximum(count, 1)).astype(np.uint64) << np.uint64(58) | mix(tokens ^ _SALT) >> np.uint64(6)
-    return tokens[np.argpartition(ranks, keep - 1)[:keep]] if keep < len(tokens) else tokens
+    return np.sort(tokens[np.argpartition(mix(tokens ^ _SALT), keep - 1)[:keep]]) if keep < len(tokens) else tokens
 
 
 def _batch(columns: dict[str, pa.Array]) -> pa.RecordBatch:
@@ -55,96 +41,16 @@ def _batch(columns: dict[str, pa.Array]) -> pa.RecordBatch:
 
 
 def describe_documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node`` (key of the set, null for an empty one); and rows with the task's token counts."""
+    """``doc_id``, ``n_shingles`` and ``node`` (key of the set, null for an empty one)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist(), words)
-            if sets:
-                total += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
-            nodes = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
-            none = pa.nulls(len(sets))
-            yield _batch({"doc_id": batch.column(0), "n_shingles": pa.array(map(len, sets), pa.int64()), "node": nodes, "part": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
-        none = pa.nulls(_COUNT_ROWS).cast(pa.int64())
-        blobs = pa.array([x.tobytes() for x in np.split(total, _COUNT_ROWS)], pa.binary())
-        yield _batch({"doc_id": none, "n_shingles": none, "node": none, "part": pa.array(range(_COUNT_ROWS), pa.int32()), "counts": blobs})
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, part int, counts binary")
-
+            groups = [(set_keys(*group), group[1]) for group in shingle_groups_of(batch.column(1).to_pylist(), words)]
+            if groups:
+                nodes, sizes = (np.concatenate(x) for x in zip(*groups))
+                yield _batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64(), mask=sizes == 0)})
 
-def token_counts(described: DataFrame) -> np.ndarray:
-    """The tasks' token counts added up, first in many groups and then by part."""
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_buffer(), np.int64) for b in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = described.where("part IS NOT NULL").select("part", "counts", F.pmod(F.xxhash64("counts"), F.lit(64)).alias("some"))
-    some = rows.groupBy("part", "some").applyInArrow(add, "part int, counts binary")
-    parts = sorted(some.groupBy("part").applyInArrow(add, "part int, counts binary").collect())
-    total = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in parts]) if parts else np.zeros(1 << COUNT_BITS, np.int64)
-    return np.minimum(total, (1 << 31) - 1).astype(np.uint64)
-
-
-def shared_tokens(docs: DataFrame, counts: np.ndarray, bins: int, words: int, percent: int) -> DataFrame:
-    """Prefix tokens that at least two different sets have: a row per ``token`` and ``node``.
-
-    A batch sends the index one entry for each of its tokens. Tokens that several
-    of its sets have are known to be shared, and their entries bypass the index, so
-    that a very common token doesn't fill one task.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_key(s): s for s in shingle_sets(batch.column(1).to_pylist(), words) if len(s)}
-            if not sets:
-                continue
-            own = [first_tokens(s, shared.value, percent, 0) for s in sets.values()]
-            tokens, nodes = np.concatenate(own), np.repeat(np.array(list(sets), np.int64), [len(x) for x in own])
-            order = np.argsort(tokens, kind="stable")
-            tokens, nodes = tokens[order], nodes[order]
-            first = np.append(True, tokens[1:] != tokens[:-1])
-            several = ~first | np.append(~first[1:], False)
-            rows = []
-            at = (tokens[first] % np.uint64(bins)).astype(np.int64)
-            order = np.argsort(at, kind="stable")
-            edges = np.searchsorted(at[order], np.arange(bins + 1))
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                some = order[edges[b] : edges[b + 1]]
-                rows.append((b, 0, tokens[first][some].tobytes(), nodes[first][some].tobytes()))
-            if several.any():
-                rows.append((int(tokens[0] % np.uint64(bins)), 1 + int(tokens[-1] % np.uint64(1 << 20)), tokens[several].tobytes(), nodes[several].tobytes()))
-            types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-            yield _batch({n: pa.array(c, t) for n, c, t in zip(("bin", "known", "tokens", "nodes"), zip(*rows), types)})
-
-    def find(table: pa.Table) -> pa.Table:
-        tokens, nodes = (np.concatenate([np.frombuffer(b.as_buffer(), np.int64) for b in table[c]]) for c in ("tokens", "nodes"))
-        if not table["known"][0].as_py():
-            order = np.argsort(tokens, kind="stable")
-            tokens, nodes = tokens[order], nodes[order]
-            same = tokens[1:] == tokens[:-1]
-            several = np.append(False, same) | np.append(same, False)
-            tokens, nodes = tokens[several], nodes[several]
-        return pa.table({"token": tokens, "node": nodes})
-
-    index = docs.mapInArrow(entries, "bin int, known int, tokens binary, nodes binary")
-    return index.groupBy("bin", "known").applyInArrow(find, "token long, node long")
-
-
-def likely_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) that may be similar, given how many prefix tokens they have in ``common``.
-
-    Of the two prefixes, the one that ends first in the global order holds all tokens
-    that the sets can share up to there; the rest of that set bounds what may follow.
-    """
-    for name in "ab":
-        pairs = pairs.join(sizes.toDF(name, f"{name}_n"), name)
-    after = lambda n: F.ceil(F.col(n) * percent / 100) - 1
-    most = F.col("common") + F.greatest(after("a_n"), after("b_n"))
-    near_size = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    return pairs.where(near_size & (most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent))
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,45 +82,47 @@ def shingle_groups(docs: DataFrame, work: str, percent: int = 80, words: int = W
     shared folder. Sets and tokens are compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = stored(describe_documents(docs, words), f"{work}/documents")
-    counts = token_counts(described)
-    nodes = described.where("part IS NULL").select("doc_id", "n_shingles", "node")
-    entries = nodes.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
-    index = stored(shared_tokens(docs, counts, int(entries // BIN_ENTRIES) + 1, words, percent).distinct(), f"{work}/tokens")
+    nodes = stored(describe_documents(docs, words), f"{work}/documents")
+    chosen = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+
+    def read(batch: pa.RecordBatch) -> Iterator[Sets]:
+        for tokens, sizes in shingle_groups_of(batch.column(1).to_pylist(), words):
+            yield set_keys(tokens, sizes), sizes, tokens
 
-    chosen = stored(nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), f"{work}/nodes")
-    sizes = chosen.select("node", "n")
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    index = stored(rare_tokens(docs, read, total, percent), f"{work}/tokens")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shingle_sets(batch.column("text").to_pylist(), words)
-            other = [np.sort(first_tokens(s, shared.value, percent, 1)).tobytes() for s in found]
+            other = [first_by_hash(s, percent).tobytes() for s in found]
             yield _batch({"node": batch.column("node"), "n": pa.array(map(len, found), pa.int64()), "tokens": pa.array([s.tobytes() for s in found], pa.binary()), "first": pa.array(other, pa.binary())})
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{work}/{name}-pairs")
         needed = chosen.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-        sets = docs.join(stored(needed.select("node", "doc_id"), f"{work}/{name}-needed"), "doc_id").select("node", "text")
+        sets = docs.join(stored(needed, f"{work}/{name}-needed"), "doc_id").select("node", "text")
         sets = stored(sets.mapInArrow(sets_of, "node long, n long, tokens binary, first binary"), f"{work}/{name}-sets")
         return stored(similar_pairs(pairs, sets, percent), f"{work}/{name}")
 
+    side = lambda entries, name, *more: entries.select("token", F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("place").alias(f"{name}_place"), *more)
+
     # The text that others were copied from shares its tokens with most of them, so it leads best.
-    weights = index.join(index.groupBy("token").agg(F.count("*").alias("nodes")), "token").groupBy("node").agg(F.sum("nodes").alias("weight"))
-    leaders = index.join(weights, "node").groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
-    led = index.withColumnRenamed("node", "a").join(leaders, "token").where("a != b").groupBy("a", "b").agg(F.count("*").alias("common"))
-    led = likely_pairs(led, sizes, percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+    weights = index.join(index.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1"), "token").groupBy("node").agg(F.sum("nodes").alias("weight"))
+    leaders = index.join(weights, "node").groupBy("token").agg(F.max_by(F.struct("node", "n", "place"), F.struct("weight", "node")).alias("b")).select("token", "b.*")
+    led = side(index, "a").join(side(leaders, "b"), "token").where((F.col("a") != F.col("b")) & may_match(percent))
+    led = led.groupBy("a", "b").agg(F.count("*").alias("common")).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
     links = verified(led, "led")
     groups = connected_components(links, f"{work}/led-groups")
 
-    placed = index.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("group"))
-    placed = stored(placed, f"{work}/placed")
-    held = placed.groupBy("token", "group").count().groupBy("token").agg(F.count("*").alias("groups"), F.max_by("group", "count").alias("largest"))
+    placed = index.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    placed = stored(placed.drop("component"), f"{work}/placed")
+    held = placed.groupBy("token", "group").count().groupBy("token").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("count", "group")).alias("largest"))
     mixed = placed.join(held.where("groups > 1").drop("groups"), "token")
-    others = mixed.where(F.col("group") != F.col("largest")).select("token", F.col("node").alias("a"), F.col("group").alias("a_group"))
-    apart = others.join(mixed.select("token", F.col("node").alias("b"), "group"), "token").where("a_group != group")
-    pairs = apart.select("token", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().groupBy("a", "b").agg(F.count("*").alias("common"))
-    links = links.union(verified(likely_pairs(pairs, sizes, percent).select("a", "b"), "rest"))
+    others = side(mixed.where(F.col("group") != F.col("largest")), "a", F.col("group").alias("a_group"))
+    apart = others.join(side(mixed, "b", "group"), "token").where((F.col("a_group") != F.col("group")) & may_match(percent))
+    pairs = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(verified(pairs, "rest"))
 
     groups = connected_components(links, f"{work}/groups")
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

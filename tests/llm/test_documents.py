@@ -16,9 +16,11 @@ from larder.llm.linededup import remove_repeated_lines
 from larder.llm.packing import pack_documents, plan_patterns
 from larder.llm.personal import find_patterns, find_personal_data
 from larder.llm.queries import tokenizer_file
-from larder.llm.shinglejoin import COUNT_BITS, first_tokens, shingle_groups
+from larder.llm.rareindex import rare_tokens
+from larder.llm.shinglejoin import first_by_hash, shingle_groups
 from larder.llm.shingles import shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
+from larder.llm.wordhash import mix
 from tokenizers import Tokenizer
 
 COPIED = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
@@ -66,13 +68,33 @@ def test_shingle_groups_match_brute_force(docs, scratch):
     assert shingle_groups(nothing(docs), f"{scratch}/b").count() == 0
 
 
-def test_token_orders_differ_where_all_counts_do():
+def test_index_follows_the_counts_of_tokens(spark):
+    """Tokens of one set alone take places but are left out; those that many sets have come last."""
     random = np.random.default_rng(0)
-    counts = (random.permutation(1 << COUNT_BITS) + (1 << 20)).astype(np.uint64)
-    tokens = random.integers(0, 1 << 64, 1000, np.uint64)
-    by_count, by_hash = (first_tokens(tokens, counts, 80, order) for order in (0, 1))
-    assert len(by_count) == len(by_hash) == 201
-    assert len(np.intersect1d(by_count, by_hash)) < 100
+    rare, common = random.integers(0, 1 << 64, (2, 50), np.uint64)
+    sets = [np.unique(np.concatenate([common, rare[i // 2 * 5 :][:5], random.integers(0, 1 << 64, 3, np.uint64)])) for i in range(20)]
+    rows = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)] * 2, "node long, tokens binary").repartition(4)
+
+    def read(batch):
+        own = [np.frombuffer(t, np.uint64) for t in batch.column(1).to_pylist()]
+        yield np.array(batch.column(0).to_pylist()), np.array([len(s) for s in own]), np.concatenate(own)
+
+    found = {}
+    for r in rare_tokens(rows, read, 0, 80).collect():
+        found.setdefault(r["node"], {})[r["place"]] = np.array(r["token"]).astype(np.int64).view(np.uint64)
+        assert r["n"] == 58
+    assert set(found) == set(range(20))
+    for node, places in found.items():
+        assert sorted(places) == list(range(3, 12))  # 12 of 58 tokens are the prefix, the first 3 without a partner
+        assert {int(places[i]) for i in range(3, 8)} == set(map(int, rare[node // 2 * 5 :][:5]))
+    assert len({tuple(int(places[i]) for i in range(8, 12)) for places in found.values()}) == 1
+
+
+def test_token_orders_differ():
+    tokens = np.unique(np.random.default_rng(0).integers(0, 1 << 64, 1000, np.uint64))
+    by_hash = first_by_hash(tokens, 80)
+    assert len(by_hash) == 201
+    assert len(np.intersect1d(by_hash, tokens[np.argsort(mix(tokens))[:201]])) < 100
 
 
 def test_repeated_lines_match_brute_force(docs, scratch):
