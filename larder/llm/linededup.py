@@ -1,4 +1,4 @@
-"""Removal of lines that repeat earlier lines of the corpus, exactly or nearly, in DataFrame operations only.
+"""Removal of lines that repeat earlier lines of the corpus, exactly or nearly.
 
 A line's tokens are its five-word shingles; a line of fewer words, or in a script
 without spaces, has its whole word sequence as its one token. Two lines match when their token sets
@@ -6,88 +6,98 @@ have a Jaccard similarity of at least ``percent``. The join that finds matches o
 the tokens of each line by rarity: similar lines share one of their first tokens
 (prefix filter), have similar sizes (length filter), and enough tokens left after the
 shared one (positional filter). What remains is verified on the whole sets.
+
+Tokens are made and counted in numpy; joins, verification and removal are DataFrame
+operations. Each distinct line is indexed once, however many copies it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored
+from larder.llm.rareindex import Sets, may_match, rare_tokens
+from larder.llm.shingles import set_keys, shingle_groups_of
 
-WORDS = 5
 #: Lines of fewer characters, white space aside, are brackets, rules, list marks or a "Yes.": repeats of them are no copies.
 SHORTEST = 5
-#: Rarity is the count of tokens in so many buckets of their hashes.
-COUNT_BUCKETS = 1 << 14
-_BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
-def _long_enough(line: Column) -> Column:
-    """Whether a line has at least ``SHORTEST`` characters, white space aside."""
-    return line.rlike(f"({_WORD}{_BLANK}*){{{SHORTEST}}}")
+class _LineReader:
+    """Token sets of the lines of texts, in groups; lines of fewer than ``shortest`` characters are left out."""
+
+    def __init__(self, shortest: int):
+        self.long_enough = re.compile(rf"(?:[^\x20\x09-\x0D][\x20\x09-\x0D]*){{{max(shortest, 1)}}}")
+
+    def places(self, texts: list[str | None]) -> tuple[list[int], list[int], list[str]]:
+        """Of each line: the text's place in the list, the line's number there, and the line in lower case."""
+        found = [(i, k, line) for i, text in enumerate(texts) for k, line in enumerate((text or "").lower().split("\n")) if self.long_enough.search(line)]
+        return tuple(map(list, zip(*found))) if found else ([], [], [])
 
+    def sets(self, batch: pa.RecordBatch) -> Iterator[Sets]:
+        for tokens, sizes in shingle_groups_of(self.places(batch.column("text").to_pylist())[2]):
+            yield set_keys(tokens, sizes), sizes, tokens
 
-def line_tokens(line: Column) -> Column:
-    """Hashes of the distinct shingles of a line, or of all its words if they are fewer than ``WORDS``."""
-    words = F.split(F.regexp_replace(F.lower(line), f"^{_BLANK}+|{_BLANK}+$", ""), f"{_BLANK}+")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = lambda h: F.slice(h, 1, F.greatest(F.size(h) - (WORDS - 1), F.lit(1)))
-    # Past the last word, get gives null, which the hash leaves out.
-    shingles = lambda h: F.transform(starts(h), lambda w, i: F.xxhash64(w, *(F.get(h, i + k) for k in range(1, WORDS))))
-    return F.array_distinct(F.transform(F.array(hashes), shingles)[0])  # an array of one, so that the hashes are computed once
 
+def _known_lines(docs: DataFrame, reader: _LineReader) -> DataFrame:
+    """A row per line: where it is, the key of its token set and the set's size."""
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row per line of at least ``SHORTEST`` characters: where it is and its tokens."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(_long_enough(F.col("line")))
-    return lines.select("doc_id", "line_no", line_tokens(F.col("line")).alias("tokens"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, numbers, lines = reader.places(batch.column("text").to_pylist())
+            if lines:
+                keys, sizes = (np.concatenate(x) for x in zip(*((set_keys(*group), group[1]) for group in shingle_groups_of(lines))))
+                ids = batch.column("doc_id").take(pa.array(owners))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(numbers, pa.int32()), pa.array(keys), pa.array(sizes, pa.int32())], names=["doc_id", "line_no", "line", "n"])
 
+    return docs.mapInArrow(run, "doc_id long, line_no int, line long, n int")
 
-def _rarest_first(lines: DataFrame) -> Column:
-    """The ``tokens`` column with each token led by how common its bucket is in the corpus, ascending."""
-    bucket = lambda t: F.pmod(t, F.lit(COUNT_BUCKETS)).cast("int")
-    tokens = lines.select(F.explode_outer("tokens").alias("token"))  # no list is empty; a plain explode would compute them twice to check
-    counts = tokens.groupBy(bucket(F.col("token")).alias("bucket")).count()
-    level = {r["bucket"]: r["level"] for r in counts.select("bucket", F.floor(F.log2("count") * 2).alias("level")).collect()}  # at most COUNT_BUCKETS rows
-    levels = F.split(F.lit(",".join(str(min(level.get(b, 0), 126)) for b in range(COUNT_BUCKETS))), ",").cast("array<int>")
-    return F.sort_array(F.transform("tokens", lambda t: F.shiftleft(levels[bucket(t)].cast("long"), 56).bitwiseOR(t.bitwiseAND(F.lit((1 << 56) - 1)))))
 
+def _sets_of(wanted: DataFrame, reader: _LineReader) -> DataFrame:
+    """``line`` and ``tokens`` of the lines whose keys are in the ``lines`` of their text's row."""
 
-def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.column("lines").flatten().to_numpy()
+            for keys, sizes, tokens in reader.sets(batch):
+                first = np.zeros(len(keys), bool)
+                first[np.unique(keys, return_index=True)[1]] = True
+                first &= np.isin(keys, lines)
+                ends = pa.array(np.append(0, np.cumsum(sizes[first])), pa.int32())
+                own = pa.ListArray.from_arrays(ends, pa.array(tokens[np.repeat(first, sizes)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first]), own], names=["line", "tokens"])
+
+    return wanted.mapInArrow(run, "line long, tokens array<long>")
+
+
+def repeated_lines(docs: DataFrame, work: str, percent: int = 80, shortest: int = SHORTEST) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line that has an earlier match, in order of ``doc_id`` and line.
 
     ``work`` is a new shared folder.
     """
-    lines = _lines(docs)
-    ordered = _rarest_first(lines)
-    size = F.size("tokens")
-    alone = size * 100 < (size + 1) * percent  # so small a set is similar only to its equals, which need no index
-    prefix = F.slice("tokens", 1, F.when(alone, 0).otherwise(size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1))
-    lines = lines.select("doc_id", "line_no", ordered.alias("tokens"))
-    known = stored(lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("line"), size.alias("n"), prefix.alias("first")), f"{work}/lines")
-
-    entries = known.select("line", "n", F.posexplode("first").alias("place", "token"))
-    spread = entries.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    spread = stored(spread, f"{work}/shared-tokens").where("low < high")
+    reader = _LineReader(shortest)
+    known = stored(_known_lines(docs, reader), f"{work}/lines")
     origin = known.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("origin"), F.count("*").alias("copies"))
-    shared = entries.join(spread.select("token"), "token").distinct().join(origin.drop("copies"), "line")
-    shared = stored(shared, f"{work}/entries")
-
-    places = shared.select("line", "origin").distinct()
-    needed = docs.join(places.select(F.col("origin.doc_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = _lines(needed).join(places.select("line", "origin.doc_id", "origin.line_no"), ["doc_id", "line_no"]).select("line", "tokens")
-    sets = stored(sets, f"{work}/sets")
+    total = known.agg(F.sum("n")).first()[0] or 0
+    index = stored(rare_tokens(docs, reader.sets, total, percent).withColumnRenamed("node", "line"), f"{work}/tokens")
+    shared = stored(index.join(origin.drop("copies"), "line"), f"{work}/entries")
 
-    side = lambda name, columns: shared.select("token", *(F.col(c).alias(f"{name}_{c}") for c in columns))
     columns = ["line", "n", "place", "origin"]
-    fits = (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (
-        (F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))) * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent
-    )
+    side = lambda name: shared.select("token", *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
     def matched(pairs: DataFrame, name: str) -> DataFrame:
         """Lines whose earlier candidate is similar."""
-        both = pairs.where(fits).select("a_line", "b_line").distinct()
+        both = pairs.where((F.col("b_origin") < F.col("a_origin")) & may_match(percent))
+        both = stored(both.select("a_line", "b_line", "a_origin", "b_origin").distinct(), f"{work}/{name}-pairs")
+        ends = both.select(F.explode(F.array(*(F.struct(F.col(f"{x}_origin.doc_id").alias("doc_id"), F.col(f"{x}_line").alias("line")) for x in "ab"))).alias("end"))
+        wanted = stored(ends.groupBy("end.doc_id").agg(F.collect_set("end.line").alias("lines")), f"{work}/{name}-wanted")
+        sets = stored(_sets_of(docs.join(wanted, "doc_id").select("text", "lines"), reader), f"{work}/{name}-sets").dropDuplicates(["line"])
         both = both.join(sets.toDF("a_line", "a_tokens"), "a_line").join(sets.toDF("b_line", "b_tokens"), "b_line")
         common = F.size(F.array_intersect("a_tokens", "b_tokens"))
         similar = common * (100 + percent) >= (F.size("a_tokens") + F.size("b_tokens")) * percent
@@ -96,10 +106,9 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     # Most near copies match the earliest line with a token; only the others are compared with all earlier ones.
     earliest = shared.groupBy("token").agg(F.min(F.struct("origin", "line", "n", "place")).alias("e"))
     earliest = earliest.select("token", *(F.col(f"e.{c}").alias(f"b_{c}") for c in columns))
-    later = F.col("b_origin") < F.col("a_origin")
-    led = matched(side("a", columns).join(earliest, "token").where(later), "led")
-    left = side("a", columns).join(led.select(F.col("line").alias("a_line")), "a_line", "left_anti")
-    rest = matched(left.join(side("b", columns), "token").where(later), "rest")
+    led = matched(side("a").join(earliest, "token"), "led")
+    left = side("a").join(led.select(F.col("line").alias("a_line")), "a_line", "left_anti")
+    rest = matched(left.join(side("b"), "token"), "rest")
 
     similar = led.union(rest).withColumn("similar", F.lit(True))
     matching = stored(origin.join(similar, "line", "left").where("copies > 1 OR similar"), f"{work}/matching")  # stored, so that the join can split a common line
@@ -108,18 +117,21 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
     return judged.where(~first | F.col("similar")).select("doc_id", "line_no")
 
 
-def remove_repeated_lines(docs: DataFrame, work: str, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, work: str, percent: int = 80, shortest: int = SHORTEST) -> DataFrame:
     """``docs``, all rows and columns, with ``text`` rid of the lines that match earlier ones.
 
-    Lines of fewer than ``SHORTEST`` characters are no evidence of copying: they stay.
+    Lines of fewer than ``shortest`` characters, white space aside, are no evidence of
+    copying: they stay. With 0, only blank lines do.
     A text of which every line goes is left empty. A null text stays null. Rows with
     the same ``doc_id`` count as one document, and without a ``doc_id`` a text stays
     as it is. ``work`` is a new shared folder.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    gone = repeated_lines(texts, work, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    gone = repeated_lines(texts, work, percent, shortest).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
     joined = rows.join(gone, rows["key"] == gone["doc_id"], "left").select("row", "gone")
-    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    numbers = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    kept = lambda lines: F.array_join(F.transform(numbers(lines), lambda i: F.get(lines, i)), "\n")
+    left = F.transform(F.array(F.split("row.text", "\n")), kept)[0]  # an array of one, so that the text is split once
+    text = F.when(F.col("gone").isNull() | F.col("row.text").isNull(), F.col("row.text")).otherwise(left)
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

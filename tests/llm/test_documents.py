@@ -21,6 +21,7 @@ from larder.llm.shinglejoin import first_by_hash, shingle_groups
 from larder.llm.shingles import shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
 from larder.llm.wordhash import mix
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 COPIED = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
@@ -124,6 +125,15 @@ def test_lines_beside_a_repeated_one_stay(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()} == {0, 1, 2}
 
 
+def test_many_repeated_lines_of_one_document_go(spark, scratch):
+    texts = ["\n".join(f"line number {i}" for i in range(100_000)), "\n".join(f"LINE number {i}\n}}" for i in range(100_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs, f"{scratch}/a").collect()}
+    assert left == {0: texts[0], 1: "\n".join(["}"] * 100_000)}
+    few = docs.select("doc_id", F.lit("}\n\n}").alias("text"))
+    assert [r["text"] for r in remove_repeated_lines(few, f"{scratch}/b", shortest=0).orderBy("doc_id").collect()] == ["}\n", ""]
+
+
 def test_repeated_lines_of_few_words_go(spark, scratch):
     shared = ["All rights reserved.", "吾輩は猫である。名前はまだ無い。", "}", "Read more"]
     docs = spark.createDataFrame([(0, "\n".join(shared)), (1, "\n".join([*shared, "Read on", "名前はまだ無い。"])), (2, "all  rights RESERVED.")], "doc_id long, text string")
