@@ -27,6 +27,12 @@ from larder.llm.shingles import set_keys, shingle_groups_of
 
 #: Lines of fewer characters, white space aside, are brackets, rules, list marks or a "Yes.": repeats of them are no copies.
 SHORTEST = 5
+#: Texts whose lines a worker holds at once.
+GROUP_TEXTS = 1000
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, GROUP_TEXTS) for batch in batches for at in range(0, len(batch), GROUP_TEXTS))
 
 
 class _LineReader:
@@ -41,15 +47,16 @@ class _LineReader:
         return tuple(map(list, zip(*found))) if found else ([], [], [])
 
     def sets(self, batch: pa.RecordBatch) -> Iterator[Sets]:
-        for tokens, sizes in shingle_groups_of(self.places(batch.column("text").to_pylist())[2]):
-            yield set_keys(tokens, sizes), sizes, tokens
+        for group in _groups([batch]):
+            for tokens, sizes in shingle_groups_of(self.places(group.column("text").to_pylist())[2]):
+                yield set_keys(tokens, sizes), sizes, tokens
 
 
 def _known_lines(docs: DataFrame, reader: _LineReader) -> DataFrame:
     """A row per line: where it is, the key of its token set and the set's size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _groups(batches):
             owners, numbers, lines = reader.places(batch.column("text").to_pylist())
             if lines:
                 keys, sizes = (np.concatenate(x) for x in zip(*((set_keys(*group), group[1]) for group in shingle_groups_of(lines))))
@@ -63,7 +70,7 @@ def _sets_of(wanted: DataFrame, reader: _LineReader) -> DataFrame:
     """``line`` and ``tokens`` of the lines whose keys are in the ``lines`` of their text's row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _groups(batches):
             lines = batch.column("lines").flatten().to_numpy()
             for keys, sizes, tokens in reader.sets(batch):
                 first = np.zeros(len(keys), bool)
@@ -85,7 +92,7 @@ def repeated_lines(docs: DataFrame, work: str, percent: int = 80, shortest: int
     known = stored(_known_lines(docs, reader), f"{work}/lines")
     origin = known.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("origin"), F.count("*").alias("copies"))
     total = known.agg(F.sum("n")).first()[0] or 0
-    index = stored(rare_tokens(docs, reader.sets, total, percent).withColumnRenamed("node", "line"), f"{work}/tokens")
+    index = stored(rare_tokens(docs, reader.sets, total, percent, halved=True).withColumnRenamed("node", "line"), f"{work}/tokens")
     shared = stored(index.join(origin.drop("copies"), "line"), f"{work}/entries")
 
     columns = ["line", "n", "place", "origin"]

@@ -16,7 +16,7 @@ from larder.llm.linededup import remove_repeated_lines
 from larder.llm.packing import pack_documents, plan_patterns
 from larder.llm.personal import find_patterns, find_personal_data
 from larder.llm.queries import tokenizer_file
-from larder.llm.rareindex import rare_tokens
+from larder.llm.rareindex import may_match, rare_tokens
 from larder.llm.shinglejoin import first_by_hash, shingle_groups
 from larder.llm.shingles import shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
@@ -91,6 +91,27 @@ def test_index_follows_the_counts_of_tokens(spark):
     assert len({tuple(int(places[i]) for i in range(8, 12)) for places in found.values()}) == 1
 
 
+def test_similar_sets_share_an_indexed_token(spark):
+    """Also when half of the tokens come last: random sets with changed copies, against brute force."""
+    random = np.random.default_rng(1)
+    sets = []
+    for _ in range(300):
+        own = random.integers(0, 1 << 64, random.integers(1, 30), np.uint64)
+        sets += [np.unique(own), np.unique(np.append(own[random.random(len(own)) > 0.1], random.integers(0, 1 << 64, random.integers(0, 3), np.uint64)))]
+    rows = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "node long, tokens binary").repartition(5)
+
+    def read(batch):
+        own = [np.frombuffer(t, np.uint64) for t in batch.column(1).to_pylist()]
+        yield np.array(batch.column(0).to_pylist()), np.array([len(s) for s in own]), np.concatenate(own)
+
+    pairs = {(i, i + 1) for i in range(0, 600, 2) if 100 * (n := len(np.intersect1d(sets[i], sets[i + 1]))) >= 80 * (len(sets[i]) + len(sets[i + 1]) - n) and set(sets[i]) != set(sets[i + 1])}
+    assert len(pairs) > 30
+    for halved in (False, True):
+        index = rare_tokens(rows, read, 3 << 21, 80, halved)
+        a, b = (index.select("token", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "place"))) for x in "ab")
+        assert pairs <= {tuple(r) for r in a.join(b, "token").where(may_match(80)).select("a_node", "b_node").collect()}
+
+
 def test_token_orders_differ():
     tokens = np.unique(np.random.default_rng(0).integers(0, 1 << 64, 1000, np.uint64))
     by_hash = first_by_hash(tokens, 80)
