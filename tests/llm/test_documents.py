@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from larder.llm.bytebpe import SPLIT_PATTERN, encode_documents, read_ranks
-from larder.llm.common import stored
+from larder.llm.common import stored, text_groups
 from larder.llm.language import fit, identify
 from larder.llm.linededup import remove_repeated_lines
 from larder.llm.packing import pack_documents, plan_patterns
@@ -18,7 +20,7 @@ from larder.llm.personal import find_patterns, find_personal_data
 from larder.llm.queries import tokenizer_file
 from larder.llm.rareindex import may_match, rare_tokens
 from larder.llm.shinglejoin import first_by_hash, shingle_groups
-from larder.llm.shingles import shingle_sets
+from larder.llm.shingles import shingle_groups_of, shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
 from larder.llm.wordhash import mix
 from pyspark.sql import functions as F
@@ -273,3 +275,18 @@ def test_zero_bytes_leave_other_texts_alone(spark, scratch):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(0, ENGLISH, None), (1, "12 %", None), (2, None, None), (3, ENGLISH, None), (3, ENGLISH, None)], "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 3, 3]
+
+
+def test_many_texts_take_little_memory_at_once():
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(400)) for i in range(1, 5001)])
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    tracemalloc.start()
+    try:
+        seen = 0
+        for group in text_groups([batch]):
+            seen += sum(len(sizes) for _, sizes in shingle_groups_of(group.column("text").to_pylist()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert seen == len(texts)
+    assert peak < 60 << 20
