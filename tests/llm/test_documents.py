@@ -22,6 +22,7 @@ from larder.llm.rareindex import may_match, rare_tokens
 from larder.llm.shinglejoin import first_by_hash, shingle_groups
 from larder.llm.shingles import shingle_groups_of, shingle_sets
 from larder.llm.tokenfiles import decode_ranks, encode_ranks, read_files, write_token_files
+from larder.llm.tokens import WordEncoder
 from larder.llm.wordhash import mix
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -290,3 +291,16 @@ def test_many_texts_take_little_memory_at_once():
         tracemalloc.stop()
     assert seen == len(texts)
     assert peak < 60 << 20
+
+
+def test_encoder_takes_little_memory_beside_its_ids():
+    texts = [" ".join(f"w{i * k % 997}" for k in range(400)) for i in range(1, 3001)]
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        ids, counts = encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.sum() == len(ids)
+    assert peak < 2 * ids.nbytes + (40 << 20)
