@@ -7,12 +7,14 @@ source is never overwritten while it is being read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 CHANGE_TYPE = "_change_type"
 
@@ -90,21 +92,54 @@ def keyed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return target.join(wanted, _key_match(target, wanted, keys, null_safe=True), "left_semi")
 
 
+def _packed_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows of ``df``, sorted by ``col`` within each partition, as compressed blocks: ``least`` (the first ``col``) and ``rows``.
+
+    The first and the last value of a batch may go on in its neighbours, so their rows
+    get blocks of their own. All other blocks have ranges of ``col`` that no other has.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(col)
+            codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            changes = (np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist()
+            edges = sorted({0, *changes[:1], *changes[-1:], len(batch)})
+            for start, end in zip(edges, edges[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays([values.slice(start, 1), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["least", "rows"])
+
+    return df.mapInArrow(pack, StructType([StructField("least", df.schema[col].dataType), StructField("rows", BinaryType())]))
+
+
+def _unpacked_rows(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the blocks, in order."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch.column("rows"):
+                yield from pa.ipc.open_stream(rows.as_buffer())
+
+    return blocks.mapInArrow(unpack, StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema]))
+
+
 def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int) -> None:
     """Rewrite ``df`` into at most ``n_files`` files with disjoint ``col`` ranges.
 
-    Range partitioning sends equal values to the same partition and keeps
-    each partition's values in a range of its own; sorting within each
-    partition orders the rows of a file. NULLs sort first, so they sit
-    together in the first file. Parquet min/max statistics of ``col`` then
+    Rows are sorted in many small partitions, which may share a frequent value.
+    The task that writes a file then only puts compressed blocks of sorted rows
+    in order, so it needs little memory however large the file is. Range
+    partitioning sends equal values to the same file. NULLs sort first, so they
+    sit together in the first file. Parquet min/max statistics of ``col`` then
     let a filter on it skip whole files.
     """
-    (
-        df.repartitionByRange(n_files, F.col(col).asc_nulls_first())
-        .sortWithinPartitions(F.col(col).asc_nulls_first())
-        .write.mode("overwrite")
-        .parquet(dst)
-    )
+    spread = F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
+    pieces = df.repartitionByRange(F.col(col).asc_nulls_first(), spread).sortWithinPartitions(F.col(col).asc_nulls_first())
+    blocks = _packed_rows(pieces, col).repartitionByRange(n_files, F.col("least").asc_nulls_first())
+    ordered = _unpacked_rows(blocks.sortWithinPartitions(F.col("least").asc_nulls_first()), df.schema)
+    ordered.write.mode("overwrite").parquet(dst)
 
 
 def table_file_stats(spark: SparkSession, path: str) -> DataFrame:

@@ -89,6 +89,28 @@ def test_compaction_keeps_rows_and_gives_disjoint_sorted_files(spark, scratch):
     assert stats.size_bytes == sum(os.path.getsize(os.path.join(dst, f)) for f in files)
 
 
+def test_compaction_orders_blocks_of_rows_and_cuts_them_between_values(spark, scratch):
+    keys = [None] * 20 + ["common"] * 500 + [f"k{i % 90:02}" for i in range(270)]
+    df = spark.createDataFrame([(i, k, i / 3) for i, k in enumerate(keys)], "id long, key string, part double").repartition(5)
+    assert maintenance._packed_rows(df.coalesce(1).sortWithinPartitions("key"), "key").count() <= 3
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16")
+    try:
+        maintenance.compact_and_cluster(df, scratch, "key", 4)
+    finally:
+        spark.conf.set(size, before)
+    ranges = []
+    for f in (f for f in os.listdir(scratch) if f.endswith(".parquet")):
+        own = [(k is not None, k or "") for k in pq.read_table(os.path.join(scratch, f)).column("key").to_pylist()]
+        assert own == sorted(own)
+        ranges.append((own[0], own[-1]))
+    ranges.sort()
+    assert 2 <= len(ranges) <= 4
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sorted(spark.read.parquet(scratch).collect()) == sorted(df.collect())
+
+
 def test_schema_enforcement(spark):
     df = spark.createDataFrame([("a", "x")], "k string, extra string")
     with pytest.raises(maintenance.SchemaMismatch):
