@@ -140,6 +140,30 @@ def test_repeated_lines_match_brute_force(docs, scratch):
     assert remove_repeated_lines(nothing(docs), f"{scratch}/b").count() == 0
 
 
+def variants(count):
+    """Copies of one made-up text, each with one to three other words at places that several share."""
+    random = np.random.default_rng(1)
+    texts = []
+    for _ in range(count):
+        changed = [f"word{i}" for i in range(60)]
+        for place in random.choice(12, random.integers(1, 4), replace=False):
+            changed[place * 5] = f"other{random.integers(0, 40)}"
+        texts.append(" ".join(changed))
+    return texts
+
+
+def test_many_variants_of_one_text_match_brute_force_with_few_candidates(spark, scratch):
+    texts = variants(400)
+    sets = [shingles(t) for t in texts]
+    links = [[j for j in range(len(texts)) if similar(sets[i], sets[j])] for i in range(len(texts))]
+    group, before = list(range(len(texts))), None
+    while group != before:
+        before, group = group, [min(group[j] for j in near) for near in links]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: r["component_id"] for r in shingle_groups(rows, f"{scratch}/variants").collect()} == dict(enumerate(group))
+    assert spark.read.parquet(f"{scratch}/variants/rest-pairs").count() < 5 * len(texts)
+
+
 def test_lines_beside_a_repeated_one_stay(spark, scratch):
     notice = "this file may be used under the terms of the licence"  # made up for the test, like the texts below
     texts = [f"{notice}\nx = 1", f"{notice}\ndef area(r):\n    return r * r", f"{notice}\n春の海\nひねもすのたり", f"{notice}\n \u3000"]
