@@ -164,6 +164,15 @@ def test_many_variants_of_one_text_match_brute_force_with_few_candidates(spark,
     assert spark.read.parquet(f"{scratch}/variants/rest-pairs").count() < 5 * len(texts)
 
 
+def test_many_variants_of_one_line_match_brute_force_with_few_candidates(spark, scratch):
+    texts = [" ".join(f"word{i}" for i in range(60)), *variants(400)]
+    sets = [shingles(t) for t in texts]
+    expected = {i for i, own in enumerate(sets) if not any(similar(own, s) for s in sets[:i])}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"] for r in remove_repeated_lines(rows, f"{scratch}/lines").where("text != ''").collect()} == expected
+    assert spark.read.parquet(f"{scratch}/lines/rest-pairs").count() < 5 * len(texts)
+
+
 def test_lines_beside_a_repeated_one_stay(spark, scratch):
     notice = "this file may be used under the terms of the licence"  # made up for the test, like the texts below
     texts = [f"{notice}\nx = 1", f"{notice}\ndef area(r):\n    return r * r", f"{notice}\n春の海\nひねもすのたり", f"{notice}\n \u3000"]
