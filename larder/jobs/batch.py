Products bought together: order lines are shuffled once, pairs no more than once

Symptom: products_bought_together wrote 138 MB and read 187 MB of shuffle data for 2.3 million order lines (a 23 MB table).
Evidence: the lines were shuffled by order and product, then by order, and both again for large baskets, because a join's extra NULL filter kept Spark from reusing the shuffle. The counted pairs were shuffled again to meet a list of 2,400 products, whose size Spark did not know.
Fix: each order's products are gathered before a single shuffle by order, which all later steps share. Chunks of a large basket meet by pair of chunks instead of in a self-join. Baskets per product are stored as a table of their own, so Spark broadcasts them only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 744 -> 365 s, shuffle 1.24 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 3262 -> 1005 s, shuffle 7.53 -> 1.95 GB, spill 0.03 -> 0.00 GB, read 0.79 -> 0.42 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 749 -> 371 s, shuffle 1.15 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 638 -> 101 MB.

@@ -216,11 +216,14 @@ def delivery_agent_performance(spark: SparkSession, data_dir: str, minutes: int
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with their common baskets, as the table ``gold.products_bought_together``."""
     layout = new_layout(spark)
-    counted = layout.scratch("product_pairs")
+    counted, held = layout.scratch("product_pairs"), layout.scratch("product_baskets")
     lines = export(spark, data_dir, "order_items")
     counts = baskets.pair_counts(baskets.basket_chunks(lines))
     counts.write.parquet(counted)
-    pairs = baskets.products_bought_together(spark.read.schema(counts.schema).parquet(counted))
+    stored = spark.read.schema(counts.schema).parquet(counted)
+    products = baskets.product_counts(stored)
+    products.write.parquet(held)
+    pairs = baskets.products_bought_together(stored, spark.read.schema(products.schema).parquet(held))
     return materialize_table(pairs, "gold", "products_bought_together", layout.gold("products_bought_together"))
 
 

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from larder.plans.baskets import basket_chunks, pair_counts, products_bought_together
+from larder.plans.baskets import basket_chunks, pair_counts, product_counts, products_bought_together
 from larder.sources.sinks import materialize_table, table_scan
 
 LINES = "order_id string, product_id string"
@@ -39,6 +39,31 @@ def test_no_lines_give_no_pairs(spark):
     assert products_bought_together(pair_counts(basket_chunks(spark.createDataFrame([], LINES)))).count() == 0
 
 
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lines_are_shuffled_once_for_their_baskets(spark):
+    assert shuffles(basket_chunks(spark.createDataFrame([("O1", "P1")], LINES))) == 1
+
+
+def test_pairs_are_not_shuffled_to_meet_a_small_list_of_products(spark, scratch):
+    """The table of pairs is too large to broadcast, the table of products is not."""
+    pairs, products = os.path.join(scratch, "pairs"), os.path.join(scratch, "products")
+    ids = spark.range(200).selectExpr("concat('P', id) AS product_a")
+    all_pairs = ids.crossJoin(ids.withColumnRenamed("product_a", "product_b")).selectExpr("*", "hash(*) & 1023L AS baskets")
+    all_pairs.write.parquet(pairs)
+    counts = spark.read.parquet(pairs)
+    product_counts(counts).write.parquet(products)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    try:
+        assert shuffles(products_bought_together(counts, spark.read.parquet(products))) == 0
+        assert shuffles(products_bought_together(counts)) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_named_table_is_replaced_and_earlier_readers_keep_their_rows(spark, scratch):
     first = materialize_table(spark.range(3), "result_test", "numbers", os.path.join(scratch, "1"))
     second = materialize_table(spark.range(5), "result_test", "numbers", os.path.join(scratch, "2"))
