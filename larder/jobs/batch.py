@@ -389,7 +389,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_cluster_orders(spark: SparkSession, data_dir: str, n_files: int = 3) -> DataFrame:
     layout = new_layout(spark)
     dst = layout.silver("orders_clustered")
-    maintenance.compact_and_cluster(cleaning.order_columns(_clean(spark, data_dir, "orders")), dst, "city", n_files)
+    maintenance.compact_and_cluster(cleaning.order_columns(_clean(spark, data_dir, "orders")), dst, "city", n_files, few_values=True)
     return spark.read.parquet(dst)
 
 

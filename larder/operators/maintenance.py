@@ -92,19 +92,36 @@ def keyed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return target.join(wanted, _key_match(target, wanted, keys, null_safe=True), "left_semi")
 
 
-def _packed_rows(df: DataFrame, col: str) -> DataFrame:
+#: How much a task gathers before it cuts the rows by value, and the most rows of such a block.
+GATHERED_BYTES = 8 << 20
+VALUE_ROWS = 2000
+
+
+def _packed_rows(df: DataFrame, col: str, by_value: bool = False) -> DataFrame:
     """Rows of ``df``, sorted by ``col`` within each partition, as compressed blocks: ``least`` (the first ``col``) and ``rows``.
 
     The first and the last value of a batch may go on in its neighbours, so their rows
     get blocks of their own. All other blocks have ranges of ``col`` that no other has.
+    With ``by_value`` the rows may come in any order, and each block holds one value.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= GATHERED_BYTES:
+                rows, held = pa.concat_batches(held), []
+                yield rows.sort_by(col)
+        if held:
+            yield pa.concat_batches(held).sort_by(col)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches) if by_value else batches:
             values = batch.column(col)
             codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
             changes = (np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist()
-            edges = sorted({0, *changes[:1], *changes[-1:], len(batch)})
+            inner = [*changes, *range(0, len(batch), VALUE_ROWS)] if by_value else [*changes[:1], *changes[-1:]]
+            edges = sorted({0, *inner, len(batch)})
             for start, end in zip(edges, edges[1:]):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -125,7 +142,7 @@ def _unpacked_rows(blocks: DataFrame, schema: StructType) -> DataFrame:
     return blocks.mapInArrow(unpack, StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema]))
 
 
-def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int) -> None:
+def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int, few_values: bool = False) -> None:
     """Rewrite ``df`` into at most ``n_files`` files with disjoint ``col`` ranges.
 
     Rows are sorted in many small partitions, which may share a frequent value.
@@ -134,10 +151,18 @@ def compact_and_cluster(df: DataFrame, dst: str, col: str, n_files: int) -> None
     partitioning sends equal values to the same file. NULLs sort first, so they
     sit together in the first file. Parquet min/max statistics of ``col`` then
     let a filter on it skip whole files.
+
+    ``few_values`` is for a ``col`` with up to some thousand values, such as cities: rows
+    are then put in blocks of one value where they are, and only the blocks are
+    shuffled. With many values these blocks would hold few rows and take more room.
     """
-    spread = F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
-    pieces = df.repartitionByRange(F.col(col).asc_nulls_first(), spread).sortWithinPartitions(F.col(col).asc_nulls_first())
-    blocks = _packed_rows(pieces, col).repartitionByRange(n_files, F.col("least").asc_nulls_first())
+    if few_values:
+        packed = _packed_rows(df, col, by_value=True)
+    else:
+        spread = F.xxhash64(*[name for name, kind in df.dtypes if "map<" not in kind])
+        pieces = df.repartitionByRange(F.col(col).asc_nulls_first(), spread).sortWithinPartitions(F.col(col).asc_nulls_first())
+        packed = _packed_rows(pieces, col)
+    blocks = packed.repartitionByRange(n_files, F.col("least").asc_nulls_first())
     ordered = _unpacked_rows(blocks.sortWithinPartitions(F.col("least").asc_nulls_first()), df.schema)
     ordered.write.mode("overwrite").parquet(dst)
 

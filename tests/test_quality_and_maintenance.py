@@ -111,6 +111,32 @@ def test_compaction_orders_blocks_of_rows_and_cuts_them_between_values(spark, sc
     assert sorted(spark.read.parquet(scratch).collect()) == sorted(df.collect())
 
 
+def test_few_values_are_clustered_in_blocks_of_one_value(spark, scratch, monkeypatch):
+    """Rows come unsorted and twice; one value has most of them, some are NULL or empty."""
+    keys = [None] * 20 + ["common"] * 500 + ["", "é", "z", "Z"] * 30 + [f"k{i % 9}" for i in range(90)]
+    df = spark.createDataFrame([(i, k, i / 3) for i, k in enumerate(keys)] * 2, "id long, key string, part double").repartition(5)
+    monkeypatch.setattr(maintenance, "VALUE_ROWS", 40)
+    blocks = maintenance._packed_rows(df, "key", by_value=True)
+    assert "Exchange range" not in blocks._jdf.queryExecution().executedPlan().toString()
+    common = maintenance._unpacked_rows(blocks.filter("least = 'common'"), df.schema)
+    assert common.count() == common.filter("key = 'common'").count() == 1000
+    maintenance.compact_and_cluster(df, scratch, "key", 3, few_values=True)
+    ranges = []
+    for f in (f for f in os.listdir(scratch) if f.endswith(".parquet")):
+        own = [(k is not None, k or "") for k in pq.read_table(os.path.join(scratch, f)).column("key").to_pylist()]
+        assert own == sorted(own)
+        ranges.append((own[0], own[-1]))
+    ranges.sort()
+    assert 2 <= len(ranges) <= 3
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sorted(spark.read.parquet(scratch).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_no_rows_are_clustered(spark, scratch):
+    maintenance.compact_and_cluster(spark.createDataFrame([], "id long, key string"), os.path.join(scratch, "none"), "key", 3, few_values=True)
+    assert spark.read.schema("id long, key string").parquet(os.path.join(scratch, "none")).count() == 0
+
+
 def test_schema_enforcement(spark):
     df = spark.createDataFrame([("a", "x")], "k string, extra string")
     with pytest.raises(maintenance.SchemaMismatch):
